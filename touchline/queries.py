@@ -9,11 +9,16 @@ can run on its own, in any order.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
-from touchline.plans import leagues, players, states, teams
+from touchline.plans import ingest, leagues, pitch, players, states, teams
+from touchline.session import warehouse_root
 from touchline.sources.raw import read_raw_table
-from touchline.sources.sinks import save_table
+from touchline.sources.sinks import replace_dataset, save_table, write_parquet
+
+log = logging.getLogger("touchline")
 
 # Defaults of the parameterised reports.
 DEFAULT_LEAGUE = "Aurelia"
@@ -268,3 +273,166 @@ def match_states_with_cards_and_form(spark: SparkSession, root: str) -> DataFram
 def outcome_feature_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per final outcome: states and mean score difference and xG."""
     return states.outcome_feature_summary(_states(spark, root))
+
+
+# --------------------------------------------------------------------------- bronze ingest
+
+def bronze_dir(spark: SparkSession) -> str:
+    """Folder of the bronze datasets of this session's warehouse."""
+    return f"{warehouse_root(spark)}/bronze"
+
+
+def ingest_matches_bronze(spark: SparkSession, root: str) -> DataFrame:
+    """Land every raw match record as the bronze match dataset (replaced,
+    schema included), read it back and report rows and distinct matches."""
+    stored = replace_dataset(ingest.ingest_matches(_t(spark, root, "raw_matches")),
+                             f"{bronze_dir(spark)}/matches")
+    report = stored.agg({"*": "count", "match_id": "approx_count_distinct"}).first()
+    log.info("bronze matches: %s rows, about %s distinct matches", report[0], report[1])
+    return stored
+
+
+def ingest_events_bronze(spark: SparkSession, root: str) -> DataFrame:
+    """Flatten raw events into the bronze event dataset; corrupt files go to a
+    quarantine dataset with their path.  Reports rows and top event types."""
+    raw = _t(spark, root, "raw_events")
+    out = bronze_dir(spark)
+    write_parquet(ingest.corrupt_files(raw), f"{out}/events_quarantine")
+    write_parquet(ingest.ingest_events(raw), f"{out}/events")
+    stored = spark.read.parquet(f"{out}/events")
+    top = ingest.event_type_counts(stored).collect()
+    log.info("bronze events: top types %s", [(r["event_type_name"], r["count"]) for r in top])
+    return stored
+
+
+def ingest_lineups_bronze(spark: SparkSession, root: str) -> DataFrame:
+    """Explode raw lineups into the bronze lineup dataset; reports players
+    with cards and the top countries."""
+    out = f"{bronze_dir(spark)}/lineups"
+    write_parquet(ingest.ingest_lineups(_t(spark, root, "raw_lineups")), out)
+    stored = spark.read.parquet(out)
+    carded = ingest.players_with_cards(stored).count()
+    top = ingest.lineup_nationality_counts(stored).collect()
+    log.info("bronze lineups: %s carded players, top countries %s", carded,
+             [(r["country_name"], r["count"]) for r in top])
+    return stored
+
+
+def bronze_table_schemas(spark: SparkSession, root: str) -> DataFrame:
+    """Columns and types of the three bronze tables."""
+    return ingest.table_schema_rows(spark, {
+        "matches": ingest.ingest_matches(_t(spark, root, "raw_matches")).schema,
+        "events": ingest.ingest_events(_t(spark, root, "raw_events")).schema,
+        "lineups": ingest.ingest_lineups(_t(spark, root, "raw_lineups")).schema,
+    })
+
+
+def players_with_cards(spark: SparkSession, root: str) -> DataFrame:
+    """Bronze lineup rows of players with at least one card."""
+    return ingest.players_with_cards(ingest.ingest_lineups(_t(spark, root, "raw_lineups")))
+
+
+# --------------------------------------------------------------------------- audits
+
+def events_table_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Profile of the bronze event rows."""
+    return ingest.events_table_profile(ingest.ingest_events(_t(spark, root, "raw_events")))
+
+
+def event_type_counts(spark: SparkSession, root: str) -> DataFrame:
+    """The ten most frequent event types."""
+    return ingest.event_type_counts(ingest.ingest_events(_t(spark, root, "raw_events")))
+
+
+def lineup_nationality_counts(spark: SparkSession, root: str) -> DataFrame:
+    """The ten most frequent nationalities in the lineups."""
+    return ingest.lineup_nationality_counts(ingest.ingest_lineups(_t(spark, root, "raw_lineups")))
+
+
+def team_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """The ten teams with most matches in the lineups."""
+    return ingest.team_coverage(ingest.ingest_lineups(_t(spark, root, "raw_lineups")))
+
+
+def competition_country_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Matches per competition and country, top 20."""
+    return ingest.competition_country_counts(_t(spark, root, "raw_matches"))
+
+
+def match_coverage_check(spark: SparkSession, root: str) -> DataFrame:
+    """Matches present in only some of the match, event and lineup sources."""
+    return ingest.match_coverage_check(_t(spark, root, "raw_matches"), _t(spark, root, "raw_events"),
+                                       _t(spark, root, "raw_lineups"))
+
+
+def raw_zone_inventory(spark: SparkSession, root: str) -> DataFrame:
+    """File counts and bytes per folder of the landing zone."""
+    return ingest.raw_zone_inventory(_t(spark, root, "zone_files"))
+
+
+def quarantine_bad_events(spark: SparkSession, root: str) -> DataFrame:
+    """Raw events failing validation rules, written to the quarantine dataset;
+    pass rates are reported and the clean rows go on to bronze."""
+    raw = _t(spark, root, "raw_events")
+    out = f"{bronze_dir(spark)}/validation"
+    write_parquet(ingest.quarantine_bad_events(raw), f"{out}/quarantine")
+    stored = spark.read.parquet(f"{out}/quarantine")
+    rates = ingest.quarantine_pass_rates(raw, stored).collect()
+    log.info("event validation pass rates: %s", {r["rule"]: round(r["pass_rate"], 4) for r in rates})
+    bad = stored.select("source_file", "id").distinct()
+    clean = raw.join(bad, ["source_file", "id"], "left_anti")
+    write_parquet(ingest.ingest_events(clean), f"{out}/clean_events")
+    return stored
+
+
+def shot_xg_quantiles_approx(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate shot xG quantiles per competition."""
+    return ingest.shot_xg_quantiles_approx(_t(spark, root, "raw_events"), _t(spark, root, "raw_matches"))
+
+
+def distinct_players_approx(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate distinct players per competition and season."""
+    return ingest.distinct_players_approx(_t(spark, root, "raw_events"), _t(spark, root, "raw_matches"))
+
+
+# --------------------------------------------------------------------------- pitch analytics
+
+def touch_heatmap(spark: SparkSession, root: str) -> DataFrame:
+    """Located events per match, player and hexagonal cell."""
+    return pitch.touch_heatmap(_t(spark, root, "raw_events"))
+
+
+def pass_network_nodes(spark: SparkSession, root: str) -> DataFrame:
+    """Key passers (10+ passes) per match and team."""
+    return pitch.pass_network_nodes(_t(spark, root, "raw_events"))
+
+
+def pass_receivers(spark: SparkSession, root: str) -> DataFrame:
+    """Inferred receiver of every key player's pass."""
+    return pitch.pass_receivers(_t(spark, root, "raw_events"))
+
+
+def pass_network_edges(spark: SparkSession, root: str) -> DataFrame:
+    """Passer-to-receiver counts (3+) with node positions."""
+    return pitch.pass_network_edges(_t(spark, root, "raw_events"))
+
+
+def shot_map(spark: SparkSession, root: str) -> DataFrame:
+    """Located shots with xG, goal flag and mirrored plot coordinates."""
+    return pitch.shot_map(_t(spark, root, "raw_events"), _t(spark, root, "raw_matches"))
+
+
+def team_shot_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Shots, goals and xG per match and team."""
+    return pitch.team_shot_summary(pitch.shot_map(_t(spark, root, "raw_events"), _t(spark, root, "raw_matches")))
+
+
+def match_xg_gap(spark: SparkSession, root: str) -> DataFrame:
+    """xG gap per match and the team that created more."""
+    m = _t(spark, root, "raw_matches")
+    return pitch.match_xg_gap(pitch.team_shot_summary(pitch.shot_map(_t(spark, root, "raw_events"), m)), m)
+
+
+def player_match_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Shots, goals, xG and touches per match and player."""
+    return pitch.player_match_summary(_t(spark, root, "raw_events"))
