@@ -12,8 +12,10 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from touchline.plans import ingest, leagues, pitch, players, states, teams
+from touchline.plans import model as wm
 from touchline.session import warehouse_root
 from touchline.sources.raw import read_raw_table
 from touchline.sources.sinks import replace_dataset, save_table, write_parquet
@@ -436,3 +438,104 @@ def match_xg_gap(spark: SparkSession, root: str) -> DataFrame:
 def player_match_summary(spark: SparkSession, root: str) -> DataFrame:
     """Shots, goals, xG and touches per match and player."""
     return pitch.player_match_summary(_t(spark, root, "raw_events"))
+
+
+# --------------------------------------------------------------------------- win model
+
+SPLIT_SEED = 42
+TEST_FRACTION = 0.2
+
+
+def _labelled(spark: SparkSession, root: str) -> DataFrame:
+    """Prepared match states with their split side."""
+    st = _states(spark, root)
+    split = wm.match_split(st, TEST_FRACTION, SPLIT_SEED).select("match_id", "split")
+    return wm.prepare_features(st).join(split, "match_id", "inner")
+
+
+def _heldout_predictions(model: wm.WinModel, labelled: DataFrame) -> DataFrame:
+    return wm.predict(model, labelled.where(F.col("split") == "test"))
+
+
+def _fit_and_save(spark: SparkSession, root: str, kind: str) -> tuple[wm.WinModel, DataFrame]:
+    labelled = _labelled(spark, root)
+    train = labelled.where(F.col("split") == "train")
+    model = wm.train_win_model(train) if kind == "gbt_ovr" else wm.train_win_forest(train)
+    pred = _heldout_predictions(model, labelled)
+    model.metrics = dict(wm.accuracy_and_majority(pred), split_seed=SPLIT_SEED, test_fraction=TEST_FRACTION)
+    wm.save_model(model, source=root)
+    log.info("saved %s model %s: %s", kind, model.version, model.metrics)
+    return model, pred
+
+
+def newest_model(spark: SparkSession, root: str) -> wm.WinModel:
+    """The newest saved model trained on ``root``; trains and saves the
+    boosted model first when there is none."""
+    model = wm.load_model(spark, source=root)
+    if model is None:
+        model, _ = _fit_and_save(spark, root, "gbt_ovr")
+    return model
+
+
+def _prediction_columns(pred: DataFrame) -> DataFrame:
+    return pred.select("match_id", "minute", F.col("label").cast("int"), *wm.PROB_COLS,
+                       F.col("prediction").cast("int"))
+
+
+def match_train_test_split(spark: SparkSession, root: str) -> DataFrame:
+    """Reproducible 80/20 split of matches stratified by final outcome."""
+    st = _states(spark, root)
+    return wm.match_split(st, TEST_FRACTION, SPLIT_SEED).select(
+        F.col("match_id").cast("bigint"), "final_outcome", "split")
+
+
+def train_win_model(spark: SparkSession, root: str) -> DataFrame:
+    """Train the three-class boosted model, save it with its parameters and
+    metrics, and return its held-out predictions."""
+    _, pred = _fit_and_save(spark, root, "gbt_ovr")
+    return _prediction_columns(pred)
+
+
+def train_win_model_forest(spark: SparkSession, root: str) -> DataFrame:
+    """Train the random-forest alternative on the same split and save it."""
+    _, pred = _fit_and_save(spark, root, "forest")
+    return _prediction_columns(pred)
+
+
+def validate_win_model(spark: SparkSession, root: str) -> DataFrame:
+    """Per-class precision, recall and F1 of the newest model on its held-out
+    matches, with averages and accuracy."""
+    model = newest_model(spark, root)
+    log.info("validating model %s", model.version)
+    return wm.classification_report(_heldout_predictions(model, _labelled(spark, root)))
+
+
+def win_model_confusion_matrix(spark: SparkSession, root: str) -> DataFrame:
+    """Actual against predicted outcome on held-out states."""
+    model = newest_model(spark, root)
+    return wm.confusion_matrix(_heldout_predictions(model, _labelled(spark, root)))
+
+
+def win_model_feature_importance(spark: SparkSession, root: str) -> DataFrame:
+    """The newest model's features by importance."""
+    return wm.feature_importance(newest_model(spark, root))
+
+
+def win_probability_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """ROC AUC, average precision, Brier score, log loss and calibration."""
+    model = newest_model(spark, root)
+    return wm.probability_metrics(_heldout_predictions(model, _labelled(spark, root)))
+
+
+def win_probability_predictions(spark: SparkSession, root: str) -> DataFrame:
+    """Probabilities of every match state from the newest model."""
+    model = newest_model(spark, root)
+    pred = wm.predict(model, wm.prepare_features(_states(spark, root)))
+    return pred.select("match_id", "minute", *wm.PROB_COLS, wm.class_name("prediction").alias("prediction"))
+
+
+def win_probability_trajectory(spark: SparkSession, root: str) -> DataFrame:
+    """Minute-by-minute probabilities of every match with its actual outcome."""
+    model = newest_model(spark, root)
+    pred = wm.predict(model, wm.prepare_features(_states(spark, root)))
+    return pred.select("match_id", "minute", "final_outcome", *wm.PROB_COLS)
