@@ -54,13 +54,28 @@ def clean_events(raw_events: DataFrame) -> DataFrame:
     return ev.dropDuplicates(["match_id", "event_id"])
 
 
+XG_DECIMAL = "decimal(38,18)"
+
+
 def shot_flags(ev: DataFrame) -> DataFrame:
     """Add ``is_shot``, ``is_goal`` (a shot with outcome ``Goal``, any period)
-    and ``xg`` (shot xG with NULL as 0, 0 on other events)."""
+    and ``xg`` (shot xG with NULL as 0; NULL on other events).
+
+    ``xg`` is a decimal so that sums are exact and the same in any order or
+    partitioning (incremental and full builds agree to the last digit); sums
+    are turned back into doubles by :func:`xg_total`.
+    """
     is_shot = F.coalesce(F.col("event_type") == SHOT, F.lit(False))
+    xg = F.coalesce(F.col("shot_xg"), F.lit(0.0)).try_cast(XG_DECIMAL)
     return (ev.withColumn("is_shot", is_shot)
             .withColumn("is_goal", is_shot & F.coalesce(F.col("shot_outcome") == GOAL, F.lit(False)))
-            .withColumn("xg", F.when(is_shot, F.coalesce(F.col("shot_xg"), F.lit(0.0))).otherwise(0.0)))
+            .withColumn("xg", F.when(is_shot, xg)))
+
+
+def xg_total(c: str | F.Column) -> F.Column:
+    """A sum of decimal xG as a double, 0.0 when there is nothing to sum."""
+    col = F.col(c) if isinstance(c, str) else c
+    return F.coalesce(col, F.lit(0)).cast("double")
 
 
 def latest_matches(raw_matches: DataFrame) -> DataFrame:

@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.columns import PITCH_LENGTH, PITCH_WIDTH, hex_cell
-from touchline.plans.base import GOAL, PASS, SHOT, clean_events, latest_matches, shot_flags
+from touchline.plans.base import (GOAL, PASS, SHOT, XG_DECIMAL, clean_events, latest_matches,
+                                  shot_flags, xg_total)
 
 
 def touch_heatmap(raw_events: DataFrame, nx: int = 15, ny: int = 15) -> DataFrame:
@@ -128,7 +129,7 @@ def team_shot_summary(shots: DataFrame) -> DataFrame:
     """Per match and team: shots, goals, xG and xG per shot."""
     agg = shots.groupBy("match_id", "team_id").agg(
         F.count(F.lit(1)).cast("bigint").alias("shots"), F.count_if("is_goal").cast("bigint").alias("goals"),
-        F.sum("xg").cast("double").alias("xg"))
+        xg_total(F.sum(F.col("xg").try_cast(XG_DECIMAL))).alias("xg"))
     return agg.withColumn("xg_per_shot", F.col("xg") / F.col("shots"))
 
 
@@ -154,5 +155,5 @@ def player_match_summary(raw_events: DataFrame) -> DataFrame:
         F.count_if("is_shot").alias("shots"), F.count_if("is_goal").alias("goals"),
         F.sum("xg").alias("xg"), F.count_if("located").alias("touches"))
     return agg.select("match_id", F.col("player_id").cast("int"), F.col("shots").cast("bigint"),
-                      F.col("goals").cast("bigint"), F.col("xg").cast("double"), F.col("touches").cast("bigint"))
+                      F.col("goals").cast("bigint"), xg_total("xg").alias("xg"), F.col("touches").cast("bigint"))
 

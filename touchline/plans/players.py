@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from touchline.functions.columns import last_token, ratio, round_half_away
 from touchline.operators.ranking import top_k
 from touchline.operators.stats import distribution_summary, histogram
-from touchline.plans.base import DRIBBLE, PASS, PRESSURE, clean_events, match_opponents, shot_flags
+from touchline.plans.base import DRIBBLE, PASS, PRESSURE, clean_events, match_opponents, shot_flags, xg_total
 
 
 # --------------------------------------------------------------------------- silver tables
@@ -46,8 +46,8 @@ def career_from_match_totals(mt: DataFrame) -> DataFrame:
     return agg.select(
         F.col("player_id").cast("int"), "player_name",
         F.col("total_matches").cast("int"), F.col("total_shots").cast("int"),
-        F.col("total_goals").cast("int"), F.col("total_xg").cast("double"),
-        F.coalesce(ratio("total_xg", "total_shots"), F.lit(0.0)).alias("avg_xg_per_shot"),
+        F.col("total_goals").cast("int"), xg_total("total_xg").alias("total_xg"),
+        F.coalesce(ratio(xg_total("total_xg"), "total_shots"), F.lit(0.0)).alias("avg_xg_per_shot"),
         F.coalesce(ratio("total_goals", "total_shots", 100.0), F.lit(0.0)).alias("shot_conversion_pct"),
         F.col("total_pressures").cast("int"), F.col("total_dribbles").cast("int"))
 
@@ -84,7 +84,7 @@ def player_vs_team(raw_events: DataFrame, raw_lineups: DataFrame) -> DataFrame:
         F.col("player_id").cast("int"), name.alias("player_name"),
         F.col("opponent_team_id").cast("int"), "opponent_team_name",
         F.col("total_appearances").cast("int"), F.col("goals").cast("int"),
-        F.col("shots").cast("int"), F.col("xg").cast("double"),
+        F.col("shots").cast("int"), xg_total("xg").alias("xg"),
         F.current_timestamp().alias("last_updated"))
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from touchline.functions.columns import final_outcome
 from touchline.operators.stats import running_totals
-from touchline.plans.base import FOUL, RED_CARD, clean_events, scored_matches, shot_flags
+from touchline.plans.base import FOUL, RED_CARD, clean_events, scored_matches, shot_flags, xg_total
 from touchline.plans.teams import team_form_points
 
 LAST_MINUTE = 95
@@ -32,12 +32,14 @@ def match_minute_grid(matches: DataFrame, last_minute: int = LAST_MINUTE) -> Dat
     return matches.select("match_id", F.explode(F.sequence(F.lit(0), F.lit(last_minute))).alias("minute"))
 
 
-def minute_incidents(events: DataFrame, matches: DataFrame, last_minute: int = LAST_MINUTE,
+def minute_incidents(events: DataFrame, matches: DataFrame, last_minute: int | None = LAST_MINUTE,
                      max_period: int | None = None) -> DataFrame:
     """Per ``(match_id, minute)``: home and away goals, xG, shots and red cards
     in that minute.  Events of teams other than the two sides, NULL minutes
-    and minutes past the grid are ignored."""
-    ev = shot_flags(events).where(F.col("minute").isNotNull() & (F.col("minute") <= last_minute))
+    and minutes past the grid (when ``last_minute`` is given) are ignored."""
+    ev = shot_flags(events).where(F.col("minute").isNotNull())
+    if last_minute is not None:
+        ev = ev.where(F.col("minute") <= last_minute)
     if max_period is not None:
         ev = ev.where(F.col("period") <= max_period)
     red = F.coalesce((F.col("event_type") == FOUL) & (F.col("card") == RED_CARD), F.lit(False))
@@ -51,8 +53,8 @@ def minute_incidents(events: DataFrame, matches: DataFrame, last_minute: int = L
     return per.where(home | away).select(
         "match_id", F.col("minute").cast("int").alias("minute"),
         pick(home, "g").alias("hg"), pick(away, "g").alias("ag"),
-        F.when(home, F.col("x")).otherwise(0.0).alias("hx"),
-        F.when(away, F.col("x")).otherwise(0.0).alias("ax"),
+        F.when(home, xg_total("x")).otherwise(0.0).alias("hx"),
+        F.when(away, xg_total("x")).otherwise(0.0).alias("ax"),
         pick(home, "s").alias("hs"), pick(away, "s").alias("as_"),
         pick(home, "r").alias("hr"), pick(away, "r").alias("ar"))
 
