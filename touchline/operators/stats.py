@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 from touchline.operators.ranking import top_k
 
 
-def _group_keys(df: DataFrame, by: Sequence[str]) -> tuple[list[str], DataFrame, set[str]]:
-    """Group keys to use; an ungrouped input gets one constant key, so the
-    per-group bounds join back by an equi-join on a one-row side."""
+def _attach(df: DataFrame, per_group: DataFrame, by: list[str], cols: list[str]) -> DataFrame:
+    """Add the per-group columns ``cols`` of ``per_group`` (one row per group)
+    to every row of ``df``: an equi-join on the group keys, or scalar
+    subqueries when there are no groups."""
     if by:
-        return list(by), df, set()
-    return ["_all"], df.withColumn("_all", F.lit(0)), {"_all"}
+        return df.join(per_group.select(*by, *cols), by, "inner")
+    return df.select("*", *[per_group.select(c).scalar().alias(c) for c in cols])
 
 
 def histogram(df: DataFrame, value: str, bins: int | Column, by: Sequence[str] = ()) -> DataFrame:
@@ -29,23 +30,22 @@ def histogram(df: DataFrame, value: str, bins: int | Column, by: Sequence[str] =
     be a column expression over ``by`` (different bin counts per group).
     NULL values are ignored.
     """
-    by, vals, drop = _group_keys(df.where(F.col(value).isNotNull()), by)
+    by = list(by)
+    vals = df.where(F.col(value).isNotNull())
     bounds = vals.groupBy(*by).agg(F.min(value).alias("_lo"), F.max(value).alias("_hi"))
     nb = bins if isinstance(bins, Column) else F.lit(bins)
-    bounds = (bounds.withColumn("_n", F.when(F.col("_lo") == F.col("_hi"), F.lit(1)).otherwise(nb))
+    bounds = (bounds.withColumn("_n", F.when(F.col("_lo") == F.col("_hi"), F.lit(1)).otherwise(nb).cast("int"))
               .withColumn("_w", (F.col("_hi") - F.col("_lo")) / F.col("_n")))
-    binned = vals.join(bounds, by, "inner")
+    binned = _attach(vals, bounds, by, ["_lo", "_n", "_w"])
     binned = binned.withColumn(
         "bin",
         F.when(F.col("_w") == 0, F.lit(1)).otherwise(
-            F.least(F.floor((F.col(value) - F.col("_lo")) / F.col("_w")).cast("int") + 1,
-                    F.col("_n").cast("int"))))
+            F.least(F.floor((F.col(value) - F.col("_lo")) / F.col("_w")).cast("int") + 1, F.col("_n"))))
     counts = binned.groupBy(*by, "bin").agg(F.count(F.lit(1)).alias("count"))
-    grid = bounds.select(*by, "_lo", "_hi", "_n", "_w",
-                         F.explode(F.sequence(F.lit(1), F.col("_n").cast("int"))).alias("bin"))
+    grid = bounds.select(*by, "_lo", "_hi", "_n", "_w", F.explode(F.sequence(F.lit(1), F.col("_n"))).alias("bin"))
     out = grid.join(counts, by + ["bin"], "left")
     return out.select(
-        *[c for c in by if c not in drop], F.col("bin").cast("int").alias("bin"),
+        *by, F.col("bin").cast("int").alias("bin"),
         (F.col("_lo") + (F.col("bin") - 1) * F.col("_w")).cast("double").alias("lower"),
         F.when(F.col("bin") == F.col("_n"), F.col("_hi"))
          .otherwise(F.col("_lo") + F.col("bin") * F.col("_w")).cast("double").alias("upper"),
@@ -60,7 +60,8 @@ def distribution_summary(df: DataFrame, value: str, by: Sequence[str] = ()) -> D
     within 1.5 IQR of the quartiles, and ``outliers`` = values beyond them.
     NULL values are ignored.
     """
-    by, vals, drop = _group_keys(df.where(F.col(value).isNotNull()), by)
+    by = list(by)
+    vals = df.where(F.col(value).isNotNull())
     stats = vals.groupBy(*by).agg(
         F.count(F.lit(1)).alias("n"), F.avg(value).alias("mean"),
         F.min(value).alias("min"), F.max(value).alias("max"),
@@ -68,17 +69,17 @@ def distribution_summary(df: DataFrame, value: str, by: Sequence[str] = ()) -> D
     stats = stats.select(*by, "n", "mean", "min", "max",
                          F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"),
                          F.col("_q")[2].alias("q3"))
-    fences = stats.select(*by, (F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))).alias("_lf"),
-                          (F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))).alias("_hf"))
-    joined = vals.join(fences, by, "inner")
+    stats = (stats.withColumn("_lf", F.col("q1") - 1.5 * (F.col("q3") - F.col("q1")))
+             .withColumn("_hf", F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))))
+    joined = _attach(vals, stats, by, ["_lf", "_hf"])
     inside = (F.col(value) >= F.col("_lf")) & (F.col(value) <= F.col("_hf"))
     whiskers = joined.groupBy(*by).agg(
         F.min(F.when(inside, F.col(value))).alias("whisker_low"),
         F.max(F.when(inside, F.col(value))).alias("whisker_high"),
         F.count_if(~inside).alias("outliers"))
-    out = stats.join(whiskers, by, "inner")
-    keep = [c for c in by if c not in drop]
-    return out.select(*keep, F.col("n").cast("bigint"), *[F.col(c).cast("double") for c in
+    stat_cols = ["n", "mean", "min", "q1", "median", "q3", "max"]
+    out = _attach(whiskers, stats, by, stat_cols)
+    return out.select(*by, F.col("n").cast("bigint"), *[F.col(c).cast("double") for c in
                       ("mean", "min", "q1", "median", "q3", "max", "whisker_low", "whisker_high")],
                       F.col("outliers").cast("bigint"))
 

@@ -245,9 +245,8 @@ def quarantine_pass_rates(raw_events: DataFrame, quarantined: DataFrame) -> Data
     per = quarantined.select(F.explode("failed").alias("rule")).groupBy("rule").agg(
         F.count(F.lit(1)).alias("failed"))
     allr = quarantined.agg(F.count(F.lit(1)).alias("failed")).select(F.lit("all").alias("rule"), "failed")
-    return (per.unionByName(allr).withColumn("_k", F.lit(0))
-            .join(total.withColumn("_k", F.lit(0)), "_k").drop("_k")
-            .withColumn("pass_rate", 1.0 - F.col("failed") / F.col("total")))
+    return (per.unionByName(allr).withColumn("total", total.scalar())
+            .withColumn("pass_rate", 1.0 - F.try_divide(F.col("failed"), F.col("total"))))
 
 
 def shot_xg_quantiles_approx(raw_events: DataFrame, raw_matches: DataFrame,

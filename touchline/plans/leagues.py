@@ -173,10 +173,11 @@ def top_team_matrix(h2h: DataFrame, leagues: DataFrame, league: str, k: int = 6)
     wins = candidates.groupBy("team_a_id").agg(F.sum("team_a_wins").alias("w"))
     chosen = top_k(wins, [F.col("w").desc(), F.col("team_a_id").asc()], k).select(
         F.col("team_a_id").alias("team_id"))
-    # At most k chosen teams, so the k x k grid is bounded.
-    a = chosen.select(F.col("team_id").alias("team_a_id"), F.lit(0).alias("_k"))
-    b = chosen.select(F.col("team_id").alias("team_b_id"), F.lit(0).alias("_k"))
-    grid = a.join(F.broadcast(b), "_k").drop("_k").where(F.col("team_a_id") != F.col("team_b_id"))
+    # At most k chosen teams: one row with their list is exploded into the grid.
+    ids = chosen.agg(F.collect_list("team_id").alias("ids"))
+    grid = (ids.select(F.explode("ids").alias("team_a_id"), "ids")
+            .select("team_a_id", F.explode("ids").alias("team_b_id"))
+            .where(F.col("team_a_id") != F.col("team_b_id")))
     out = grid.join(h2h, ["team_a_id", "team_b_id"], "left")
     met = F.col("total_meetings").isNotNull()
     return out.select(

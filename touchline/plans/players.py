@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from touchline.functions.columns import last_token, ratio, round_half_away
 from touchline.operators.ranking import top_k
 from touchline.operators.stats import distribution_summary, histogram
-from touchline.plans.base import DRIBBLE, PASS, PRESSURE, clean_events, match_opponents, shot_flags, xg_total
+from touchline.plans.base import (DRIBBLE, PASS, PRESSURE, clean_events, latest_matches, lineup_listings,
+                                  match_opponents, shot_flags, xg_total)
 
 
 # --------------------------------------------------------------------------- silver tables
@@ -88,6 +89,27 @@ def player_vs_team(raw_events: DataFrame, raw_lineups: DataFrame) -> DataFrame:
         F.current_timestamp().alias("last_updated"))
 
 
+def extended_player_stats(raw_events: DataFrame, raw_lineups: DataFrame, raw_matches: DataFrame) -> DataFrame:
+    """Passes, shots, goals, conversion and last match date per player (with
+    ``opponent_team_id`` NULL) and per player and opponent, from events of
+    players listed in the match's lineup.  Assists are not derivable from
+    the event fields used here and are left out."""
+    mt = player_match_totals(clean_events(raw_events))
+    dates = latest_matches(raw_matches).select("match_id", "match_date")
+    listed = lineup_listings(raw_lineups).select("match_id", "player_id").distinct()
+    mt = mt.join(listed, ["match_id", "player_id"], "left_semi").join(dates, "match_id", "left")
+    per_opp = mt.join(match_opponents(raw_lineups).drop("opponent_team_name"), ["match_id", "player_id"])
+
+    def totals(df: DataFrame, keys: list[str]) -> DataFrame:
+        return df.groupBy(*keys).agg(F.sum("passes").alias("passes"), F.sum("shots").alias("shots"),
+                                     F.sum("goals").alias("goals"), F.max("match_date").alias("last_match_date"))
+    overall = totals(mt, ["player_id"]).withColumn("opponent_team_id", F.lit(None).cast("bigint"))
+    rows = overall.unionByName(totals(per_opp, ["player_id", "opponent_team_id"]))
+    return rows.select(F.col("player_id").cast("int"), F.col("opponent_team_id").cast("int"),
+                       *[F.col(c).cast("bigint") for c in ("passes", "shots", "goals")],
+                       ratio("goals", "shots", 100.0).alias("conversion_pct"), "last_match_date")
+
+
 # --------------------------------------------------------------------------- career reports
 
 def player_leaderboard(career: DataFrame, measure: str = "total_goals", k: int = 10) -> DataFrame:
@@ -168,9 +190,13 @@ def player_opponent_matrix(matchups: DataFrame, players: int = 10, opponents: in
                   [F.col("g").desc(), F.col("player_id").asc()], players).select("player_id")
     top_o = top_k(pair.groupBy("opponent_team_id").agg(F.sum("goals").alias("g")),
                   [F.col("g").desc(), F.col("opponent_team_id").asc()], opponents).select("opponent_team_id")
-    # Both sides hold at most ``players`` and ``opponents`` rows: the grid is bounded.
-    grid = top_p.withColumn("_k", F.lit(0)).join(
-        F.broadcast(top_o.withColumn("_k", F.lit(0))), "_k").drop("_k")
+    # Both lists hold at most ``players`` and ``opponents`` ids; one row with
+    # the two lists is exploded into the bounded grid.
+    lists = (top_p.select(F.col("player_id").alias("p"), F.lit(None).alias("o"))
+             .unionByName(top_o.select(F.lit(None).alias("p"), F.col("opponent_team_id").alias("o")))
+             .agg(F.collect_list("p").alias("ps"), F.collect_list("o").alias("os")))
+    grid = (lists.select(F.explode("ps").alias("player_id"), "os")
+            .select("player_id", F.explode("os").alias("opponent_team_id")))
     out = grid.join(pair, ["player_id", "opponent_team_id"], "left")
     return out.select("player_id", "opponent_team_id",
                       F.coalesce(F.col("goals"), F.lit(0)).cast("bigint").alias("goals"))

@@ -114,6 +114,13 @@ def efficiency_leaderboards(spark: SparkSession, root: str) -> DataFrame:
     return players.efficiency_leaderboards(_career(spark, root), 20)
 
 
+def extended_player_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Passes, shots, goals, conversion and last match date per player, overall
+    and per opponent."""
+    return players.extended_player_stats(_t(spark, root, "raw_events"), _t(spark, root, "raw_lineups"),
+                                         _t(spark, root, "raw_matches"))
+
+
 # --------------------------------------------------------------------------- matchup reports
 
 def matchup_metrics(spark: SparkSession, root: str) -> DataFrame:
