@@ -108,3 +108,28 @@ def running_totals(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     for c in cols:
         out = out.withColumn(c, F.sum(c).over(w))
     return out
+
+
+def table_profile(df: DataFrame, distinct_cols: Sequence[str] = (), range_cols: Sequence[str] = (),
+                  predicates: dict[str, tuple[str, Column]] | None = None) -> DataFrame:
+    """Profile of a table as ``(column_name, stat, value)`` rows from one
+    aggregation pass: ``rows``; ``nulls`` of every column; exact ``distinct``
+    counts (NULL not counted) of ``distinct_cols``; ``min`` and ``max`` of
+    ``range_cols``; and for each ``stat -> (column, condition)`` in
+    ``predicates`` the number of rows meeting the condition."""
+    specs: list[tuple[str, str, Column]] = [("*", "rows", F.count(F.lit(1)))]
+    specs += [(c, "nulls", F.count_if(F.col(f"`{c}`").isNull())) for c in df.columns]
+    specs += [(c, "distinct", F.count_distinct(F.col(f"`{c}`"))) for c in distinct_cols]
+    for c in range_cols:
+        specs += [(c, "min", F.min(F.col(f"`{c}`"))), (c, "max", F.max(F.col(f"`{c}`")))]
+    for stat, (c, cond) in (predicates or {}).items():
+        specs.append((c, stat, F.count_if(cond)))
+    one = df.agg(*[expr.cast("double").alias(f"s{i}") for i, (_, _, expr) in enumerate(specs)])
+    stacked = F.array(*[F.struct(F.lit(c).alias("column_name"), F.lit(s).alias("stat"),
+                                 F.col(f"s{i}").alias("value")) for i, (c, s, _) in enumerate(specs)])
+    return one.select(F.inline(stacked))
+
+
+def preview(df: DataFrame, n: int, order: Sequence[str | Column]) -> DataFrame:
+    """The first ``n`` rows in a given order (a stable sample for reports)."""
+    return df.orderBy(*order).limit(n)

@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from touchline.functions.columns import competition_id_from_path, element, file_stem_id
 from touchline.operators.ranking import top_k
-from touchline.operators.stats import value_counts
+from touchline.operators.stats import table_profile, value_counts
 from touchline.plans.base import DRIBBLE, PASS, PRESSURE, SHOT, clean_events, latest_matches
 
 _NON_RECORD = {"source_file", "corrupt_record"}
@@ -101,19 +101,11 @@ def events_table_profile(bronze_events: DataFrame) -> DataFrame:
     """Row count, NULL counts of every column, exact distinct counts of the
     keys, ranges of clock and position, and shot and pass counts, as
     ``(column_name, stat, value)`` rows from a single aggregation pass."""
-    distinct_cols = ["match_id", "event_id", "player_id", "team_id", "event_type_name"]
-    range_cols = ["minute", "period", "location_x", "location_y"]
-    specs: list[tuple[str, str, F.Column]] = [("*", "rows", F.count(F.lit(1)))]
-    specs += [(c, "nulls", F.count_if(F.col(f"`{c}`").isNull())) for c in bronze_events.columns]
-    specs += [(c, "distinct", F.count_distinct(c)) for c in distinct_cols]
-    for c in range_cols:
-        specs += [(c, "min", F.min(c)), (c, "max", F.max(c))]
-    specs += [("event_type_name", "shots", F.count_if(F.col("event_type_name") == SHOT)),
-              ("event_type_name", "passes", F.count_if(F.col("event_type_name") == PASS))]
-    one = bronze_events.agg(*[expr.cast("double").alias(f"s{i}") for i, (_, _, expr) in enumerate(specs)])
-    stacked = F.array(*[F.struct(F.lit(c).alias("column_name"), F.lit(s).alias("stat"),
-                                 F.col(f"s{i}").alias("value")) for i, (c, s, _) in enumerate(specs)])
-    return one.select(F.inline(stacked))
+    return table_profile(
+        bronze_events, ["match_id", "event_id", "player_id", "team_id", "event_type_name"],
+        ["minute", "period", "location_x", "location_y"],
+        {"shots": ("event_type_name", F.col("event_type_name") == SHOT),
+         "passes": ("event_type_name", F.col("event_type_name") == PASS)})
 
 
 def event_type_counts(bronze_events: DataFrame, k: int = 10) -> DataFrame:

@@ -56,6 +56,18 @@ def directed_pairings(raw_matches: DataFrame) -> DataFrame:
         result_code("goals_for", "goals_against", "A", "D", "B").alias("result"))
 
 
+def rolling_form(team_matches_df: DataFrame, n: int = 5) -> DataFrame:
+    """For every team-match: matches, wins, draws, losses, goals for and
+    against over that match and the ``n - 1`` before it."""
+    w = Window.partitionBy("team_id").orderBy(*newest_first()).rowsBetween(0, n - 1)
+    flag = lambda r: F.sum((F.col("result") == r).cast("int")).over(w)
+    return team_matches_df.select(
+        "match_id", "match_date", "team_id", "team_name",
+        F.count(F.lit(1)).over(w).alias("matches"), flag("W").alias("wins"), flag("D").alias("draws"),
+        flag("L").alias("losses"), F.sum("goals_for").over(w).alias("goals_for"),
+        F.sum("goals_against").over(w).alias("goals_against"))
+
+
 def team_form(raw_matches: DataFrame, n: int = 5) -> DataFrame:
     """Each team's record over its latest ``n`` scored matches.
 

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from touchline.functions.columns import competition_id_from_path, file_stem_id
 from touchline.sources import schemas
 
 RAW_TABLES = ("raw_matches", "raw_events", "raw_lineups", "live_events", "team_leagues",
@@ -61,3 +62,16 @@ def read_event_documents(spark: SparkSession, glob: str, sampling_ratio: float =
     inferred = (spark.read.option("multiLine", True).option("samplingRatio", sampling_ratio)
                 .json(glob).schema)
     return read_json_documents(spark, glob, merged_schema(schemas.RAW_EVENT, inferred))
+
+
+def with_path_keys(df: DataFrame, kind: str, path_col: str = "source_file") -> DataFrame:
+    """Add the ids a landing path carries: ``competition_id`` and ``season_id``
+    for ``matches/{competition}/{season}.json``, ``match_id`` for
+    ``events/{match}.json`` and ``lineups/{match}.json``.  A part that is not
+    all digits gives NULL, never an error."""
+    if kind == "matches":
+        return df.withColumn("competition_id", competition_id_from_path(path_col)) \
+                 .withColumn("season_id", file_stem_id(path_col, "int"))
+    if kind in ("events", "lineups"):
+        return df.withColumn("match_id", file_stem_id(path_col))
+    raise ValueError(f"unknown landing folder kind: {kind}")
