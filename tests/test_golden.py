@@ -156,3 +156,20 @@ def test_file_ids_never_fail(spark):
     assert (got[0].c, got[0].m) == (11, 150)
     assert (got[1].c, got[1].m) == (None, None)
     assert got[2].m is None
+
+
+def test_top_team_matrix_counts_wins_under_any_name(spark):
+    from touchline.plans import leagues
+    m = rows.matches(spark, [
+        rows.match(1, "2020-01-01", 1, 2, 1, 0),
+        rows.match(2, "2020-01-02", 1, 3, 2, 0, home_name="Old One"),   # team 1 under an old spelling
+        rows.match(3, "2020-01-03", 1, 3, 3, 0, home_name="Old One"),
+        rows.match(4, "2020-01-04", 2, 3, 1, 0),
+    ])
+    mapping = spark.createDataFrame([("Team 1", "North"), ("Team 2", "North"), ("Team 3", "North")],
+                                    "team_name string, league string")
+    got = {(r.team_a_id, r.team_b_id): r for r in
+           leagues.top_team_matrix(teams.h2h_records(m), mapping, "North", k=2).collect()}
+    # Team 1 has 3 wins in all (two under the old name), team 2 has 1, team 3 none.
+    assert set(got) == {(1, 2), (2, 1)}
+    assert got[(1, 2)].met and got[(1, 2)].win_pct == 100.0 and got[(1, 2)].goal_diff == 1

@@ -169,8 +169,10 @@ def top_team_matrix(h2h: DataFrame, leagues: DataFrame, league: str, k: int = 6)
     chosen teams; ``met`` is false (and both measures 0) for pairs that never
     met."""
     listed = leagues.where(F.col("league") == league).select(F.col("team_name").alias("team_a_name"))
-    candidates = h2h.join(listed, "team_a_name", "left_semi")
-    wins = candidates.groupBy("team_a_id").agg(F.sum("team_a_wins").alias("w"))
+    candidates = h2h.join(listed, "team_a_name", "left_semi").select("team_a_id").distinct()
+    # Wins over all of a candidate's rows, whatever name they carry.
+    wins = (h2h.join(candidates, "team_a_id", "left_semi")
+            .groupBy("team_a_id").agg(F.sum("team_a_wins").alias("w")))
     chosen = top_k(wins, [F.col("w").desc(), F.col("team_a_id").asc()], k).select(
         F.col("team_a_id").alias("team_id"))
     # At most k chosen teams: one row with their list is exploded into the grid.
