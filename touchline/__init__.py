@@ -6,7 +6,7 @@ match states and a win-probability model, pitch analytics (heat maps, pass
 networks, shot maps) and live match state kept current by Structured Streaming.
 
 Every operator is a function from DataFrames to a DataFrame, so the same code
-runs on a laptop and on a cluster; nothing is collected to the driver except
+runs on a laptop and on a cluster; nothing is collected to the Spark driver except
 bounded metadata (a model version, a schema).
 
 Layout:
