@@ -10,6 +10,7 @@ just those buckets with a dynamic partition overwrite.
 
 from __future__ import annotations
 
+import time
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -103,7 +104,7 @@ def refresh_career(spark: SparkSession, store: str, new_raw_events: DataFrame,
            .select(*_STORE_EVENT_COLUMNS))
     touched = _touched(new)
     if not touched:
-        return spark.read.parquet(f"{store}/career")
+        return current_career(spark, store)
     events = _read_or_empty(spark, f"{store}/events", new.schema).select(*_STORE_EVENT_COLUMNS)
     merged = (events.where(F.col("bucket").isin(touched)).unionByName(new)
               .dropDuplicates(EVENT_KEY).checkpoint())
@@ -118,8 +119,20 @@ def refresh_career(spark: SparkSession, store: str, new_raw_events: DataFrame,
     _replace_buckets(fresh.select(*partial_schema.fieldNames()), f"{store}/partials")
     partials = spark.read.parquet(f"{store}/partials")
     changed = career_from_match_totals(partials.join(affected, "player_id", "left_semi"))
-    career_schema = changed.schema
-    old = _read_or_empty(spark, f"{store}/career", career_schema)
-    career = old.join(changed.select("player_id"), "player_id", "left_anti").unionByName(changed).checkpoint()
-    career.write.mode("overwrite").parquet(f"{store}/career")
-    return spark.read.parquet(f"{store}/career")
+    old = current_career(spark, store, changed.schema)
+    career = old.join(changed.select("player_id"), "player_id", "left_anti").unionByName(changed)
+    # Each refresh writes a new version; readers take the newest, so a failed
+    # write never leaves a half-replaced table behind.
+    career.write.mode("overwrite").parquet(f"{store}/career/v={time.time_ns()}")
+    return current_career(spark, store, changed.schema)
+
+
+def current_career(spark: SparkSession, store: str, schema: T.StructType | None = None) -> DataFrame:
+    """The newest career version of a store (empty with ``schema`` when none)."""
+    try:
+        versions = spark.read.parquet(f"{store}/career")
+    except Exception:
+        return spark.createDataFrame([], schema)
+    newest = versions.agg(F.max("v")).first()[0]
+    return spark.read.parquet(f"{store}/career/v={newest}")
+
