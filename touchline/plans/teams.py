@@ -107,25 +107,24 @@ def h2h_records(raw_matches: DataFrame, n: int = 5) -> DataFrame:
 
     Totals over all meetings plus the last ``n`` results (newest first, joined
     by ``,``) and the names written in the newest meeting.  Every pair appears
-    in both directions.
+    in both directions.  Totals are a plain aggregate (combined map-side) and
+    only the newest ``n`` meetings per pair pass the row-number filter, so a
+    pair that met very often is no hot spot.
     """
     pairs = directed_pairings(raw_matches)
-    ranked = pairs.withColumn(
-        "rn", F.row_number().over(Window.partitionBy("team_a_id", "team_b_id").orderBy(*newest_first())))
-    recent = F.when(F.col("rn") <= n, F.col("rn"))
-    agg = ranked.groupBy("team_a_id", "team_b_id").agg(
-        F.min_by("team_a_name", "rn").alias("team_a_name"),
-        F.min_by("team_b_name", "rn").alias("team_b_name"),
+    keys = ["team_a_id", "team_b_id"]
+    totals = pairs.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("total_meetings"),
         F.count_if(F.col("result") == "A").alias("team_a_wins"),
         F.count_if(F.col("result") == "D").alias("draws"),
         F.count_if(F.col("result") == "B").alias("team_b_wins"),
-        F.sum("team_a_goals").alias("team_a_goals"), F.sum("team_b_goals").alias("team_b_goals"),
-        F.array_join(F.transform(
-            F.array_sort(F.collect_list(F.when(recent.isNotNull(),
-                                               F.struct(recent.alias("r"), F.col("result").alias("v"))))),
-            lambda s: s["v"]), ",").alias("last_5_results"))
-    return agg.select(
+        F.sum("team_a_goals").alias("team_a_goals"), F.sum("team_b_goals").alias("team_b_goals"))
+    recent = first_k_per_key(pairs, keys, newest_first(), n).groupBy(*keys).agg(
+        F.min_by("team_a_name", "rn").alias("team_a_name"),
+        F.min_by("team_b_name", "rn").alias("team_b_name"),
+        ordered_string(F.col("rn"), F.col("result"), ",").alias("last_5_results"))
+    out = totals.join(recent, keys, "inner")
+    return out.select(
         F.col("team_a_id").cast("int"), "team_a_name", F.col("team_b_id").cast("int"), "team_b_name",
         *[F.col(c).cast("int") for c in ("total_meetings", "team_a_wins", "draws", "team_b_wins",
                                          "team_a_goals", "team_b_goals")],
@@ -176,33 +175,39 @@ def extended_team_form(raw_matches: DataFrame, as_of: str | None = None) -> Data
     """Richer form as of a date: last-5 and last-10 win rates, goal averages and
     difference over the last 10, win rates over the last 10 home and last 10
     away matches, and the current streak (result of the newest match and how
-    many consecutive newest matches share it)."""
+    many consecutive newest matches share it).
+
+    Only row-number filters (limited per partition before the shuffle) and
+    aggregates are used, so a club with a very long history is no hot spot:
+    the streak is the count of matches newer than the newest one with a
+    different result.
+    """
     tm = team_matches(raw_matches)
     if as_of is not None:
         tm = tm.where(F.col("match_date") <= F.lit(as_of))
-    by_team = Window.partitionBy("team_id").orderBy(*newest_first())
-    by_venue = Window.partitionBy("team_id", "is_home").orderBy(*newest_first())
-    tm = (tm.withColumn("rn", F.row_number().over(by_team))
-          .withColumn("vn", F.row_number().over(by_venue))
-          .withColumn("newest", F.first("result").over(by_team)))
+    when = F.struct("match_date", "match_id")
     win = (F.col("result") == "W").cast("double")
-    last = lambda k, c: F.when(F.col("rn") <= k, c)
-    venue = lambda home, c: F.when((F.col("is_home") == home) & (F.col("vn") <= 10), c)
-    agg = tm.groupBy("team_id").agg(
-        F.avg(last(5, win)).alias("last5_win_rate"),
-        F.avg(last(10, win)).alias("last10_win_rate"),
-        F.avg(last(10, F.col("goals_for"))).alias("last10_goals_for_avg"),
-        F.avg(last(10, F.col("goals_against"))).alias("last10_goals_against_avg"),
-        F.sum(last(10, F.col("goals_for") - F.col("goals_against"))).alias("last10_goal_diff"),
-        F.avg(venue(True, win)).alias("home_win_rate"),
-        F.avg(venue(False, win)).alias("away_win_rate"),
-        F.max("newest").alias("streak_type"),
-        F.min(F.when(F.col("result") != F.col("newest"), F.col("rn"))).alias("_break"),
-        F.count(F.lit(1)).alias("_n"))
-    return agg.select(
+    last10 = first_k_per_key(tm, ["team_id"], newest_first(), 10)
+    recent = last10.groupBy("team_id").agg(
+        F.avg(F.when(F.col("rn") <= 5, win)).alias("last5_win_rate"),
+        F.avg(win).alias("last10_win_rate"),
+        F.avg("goals_for").alias("last10_goals_for_avg"),
+        F.avg("goals_against").alias("last10_goals_against_avg"),
+        F.sum(F.col("goals_for") - F.col("goals_against")).alias("last10_goal_diff"),
+        F.max_by("result", when).alias("streak_type"))
+    venue = first_k_per_key(tm, ["team_id", "is_home"], newest_first(), 10).groupBy("team_id").agg(
+        F.avg(F.when(F.col("is_home"), win)).alias("home_win_rate"),
+        F.avg(F.when(~F.col("is_home"), win)).alias("away_win_rate"))
+    typed = tm.join(recent.select("team_id", "streak_type"), "team_id", "inner")
+    breaks = (typed.where(F.col("result") != F.col("streak_type"))
+              .groupBy("team_id").agg(F.max(when).alias("_break")))
+    streak = (typed.join(breaks, "team_id", "left")
+              .where(F.col("_break").isNull() | (when > F.col("_break")))
+              .groupBy("team_id").agg(F.count(F.lit(1)).alias("streak_length")))
+    out = recent.join(venue, "team_id", "left").join(streak, "team_id", "left")
+    return out.select(
         F.col("team_id").cast("int"), *[F.col(c).cast("double") for c in (
             "last5_win_rate", "last10_win_rate", "last10_goals_for_avg", "last10_goals_against_avg")],
         F.col("last10_goal_diff").cast("int"),
         F.col("home_win_rate").cast("double"), F.col("away_win_rate").cast("double"),
-        "streak_type",
-        F.coalesce(F.col("_break") - 1, F.col("_n")).cast("int").alias("streak_length"))
+        "streak_type", F.col("streak_length").cast("int"))
