@@ -58,3 +58,14 @@ def test_stratified_split_shares_and_determinism(spark):
         assert abs(counts.get((label, "test"), 0) - round(0.2 * n)) <= 1
     other = stratified_split(df, "id", "label", 0.2, 7)
     assert sorted(map(tuple, other.collect())) != sorted(map(tuple, one.collect()))
+
+
+def test_ordinals_within_match_row_number(spark):
+    from pyspark.sql import Window
+    from touchline.operators.prefix import ordinals_within
+    # One group holds more than a third of the rows, the rest are small.
+    rows_ = [(0 if i % 3 else i % 17, i) for i in range(600)]
+    df = spark.createDataFrame(rows_, "g long, t long")
+    got = ordinals_within(df, ["g"], [F.col("t").asc()], "o", partitions=6)
+    want = df.withColumn("o", F.row_number().over(Window.partitionBy("g").orderBy("t")).cast("long"))
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0

@@ -32,3 +32,21 @@ def global_running_sums(df: DataFrame, order: Sequence[Column], cols: Sequence[s
     for c in cols:
         out = out.withColumn(f"cum_{c}", F.col(f"_o_{c}") + F.col(f"_in_{c}"))
     return out.drop("_pid", *[f"_in_{c}" for c in cols], *[f"_o_{c}" for c in cols])
+
+
+def ordinals_within(df: DataFrame, keys: Sequence[str], order: Sequence[Column], name: str = "ordinal",
+                    partitions: int | None = None) -> DataFrame:
+    """Add ``name``: the 1-based position of each row within its ``keys`` group
+    in ``order`` (which must be total within a group).
+
+    A row-number window puts every group in one task; here the rows are
+    range-partitioned on ``keys`` + ``order`` (a large group spans several
+    partitions), counted cumulatively, and each group's first count comes from
+    a per-group aggregate.
+    """
+    ones = df.withColumn("_one", F.lit(1))
+    cum = global_running_sums(ones, [*[F.col(k) for k in keys], *order], ["_one"], partitions)
+    first = cum.groupBy(*keys).agg(F.min("cum__one").alias("_first"))
+    out = cum.join(first, list(keys), "inner")
+    return out.withColumn(name, (F.col("cum__one") - F.col("_first") + 1).cast("long")).drop(
+        "_one", "cum__one", "_first")

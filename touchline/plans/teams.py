@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.functions.columns import points, result_code
+from touchline.operators.prefix import ordinals_within
 from touchline.operators.ranking import first_k_per_key, ordered_string
 from touchline.plans.base import scored_matches
 
@@ -58,14 +59,17 @@ def directed_pairings(raw_matches: DataFrame) -> DataFrame:
 
 def rolling_form(team_matches_df: DataFrame, n: int = 5) -> DataFrame:
     """For every team-match: matches, wins, draws, losses, goals for and
-    against over that match and the ``n - 1`` before it."""
-    w = Window.partitionBy("team_id").orderBy(*newest_first()).rowsBetween(0, n - 1)
-    flag = lambda r: F.sum((F.col("result") == r).cast("int")).over(w)
-    return team_matches_df.select(
-        "match_id", "match_date", "team_id", "team_name",
-        F.count(F.lit(1)).over(w).alias("matches"), flag("W").alias("wins"), flag("D").alias("draws"),
-        flag("L").alias("losses"), F.sum("goals_for").over(w).alias("goals_for"),
-        F.sum("goals_against").over(w).alias("goals_against"))
+    against over that match and the ``n - 1`` before it (positions from a
+    distributed ordinal, as in :func:`team_form_points`)."""
+    ranked = ordinals_within(team_matches_df, ["team_id"], oldest_first(), "i")
+    sent = ranked.select("team_id", "result", "goals_for", "goals_against",
+                         F.explode(F.sequence(F.col("i"), F.col("i") + n - 1)).alias("i"))
+    got = sent.groupBy("team_id", "i").agg(
+        F.count(F.lit(1)).alias("matches"), F.count_if(F.col("result") == "W").alias("wins"),
+        F.count_if(F.col("result") == "D").alias("draws"), F.count_if(F.col("result") == "L").alias("losses"),
+        F.sum("goals_for").alias("goals_for"), F.sum("goals_against").alias("goals_against"))
+    return ranked.select("match_id", "match_date", "team_id", "team_name", "i").join(
+        got, ["team_id", "i"], "inner").drop("i")
 
 
 def team_form(raw_matches: DataFrame, n: int = 5) -> DataFrame:
@@ -133,26 +137,23 @@ def h2h_records(raw_matches: DataFrame, n: int = 5) -> DataFrame:
 
 def h2h_streaks(raw_matches: DataFrame) -> DataFrame:
     """Goals per meeting and each side's longest run of consecutive wins
-    against the other, per ordered pair (gaps and islands over the meetings
-    in date order)."""
+    against the other, per ordered pair.
+
+    Gaps and islands with distributed ordinals: a meeting's position among
+    all the pair's meetings minus its position among the side's wins is
+    constant along a run of wins, so runs are groups of an aggregate.
+    """
     pairs = directed_pairings(raw_matches)
-    w = Window.partitionBy("team_a_id", "team_b_id").orderBy(*oldest_first())
-    seq = pairs.withColumn("i", F.row_number().over(w))
-    # Rows of one result value that are consecutive share i - (running count of that value).
-    for side, code in (("a", "A"), ("b", "B")):
-        won = F.col("result") == code
-        seq = seq.withColumn(f"_{side}_won", won.cast("int"))
-        seq = seq.withColumn(f"_{side}_grp", F.col("i") - F.sum(f"_{side}_won").over(
-            w.rowsBetween(Window.unboundedPreceding, 0)))
-    runs_a = (seq.where(F.col("_a_won") == 1).groupBy("team_a_id", "team_b_id", "_a_grp")
-              .agg(F.count(F.lit(1)).alias("len"))
-              .groupBy("team_a_id", "team_b_id").agg(F.max("len").alias("a_streak")))
-    runs_b = (seq.where(F.col("_b_won") == 1).groupBy("team_a_id", "team_b_id", "_b_grp")
-              .agg(F.count(F.lit(1)).alias("len"))
-              .groupBy("team_a_id", "team_b_id").agg(F.max("len").alias("b_streak")))
-    totals = pairs.groupBy("team_a_id", "team_b_id").agg(
+    keys = ["team_a_id", "team_b_id"]
+    ranked = ordinals_within(pairs, keys, oldest_first(), "i")
+
+    def longest(code: str, name: str) -> DataFrame:
+        won = ordinals_within(ranked.where(F.col("result") == code), keys, oldest_first(), "j")
+        runs = won.groupBy(*keys, (F.col("i") - F.col("j")).alias("island")).agg(F.count(F.lit(1)).alias("n"))
+        return runs.groupBy(*keys).agg(F.max("n").alias(name))
+    totals = pairs.groupBy(*keys).agg(
         (F.sum(F.col("team_a_goals") + F.col("team_b_goals")) / F.count(F.lit(1))).alias("gpm"))
-    out = totals.join(runs_a, ["team_a_id", "team_b_id"], "left").join(runs_b, ["team_a_id", "team_b_id"], "left")
+    out = totals.join(longest("A", "a_streak"), keys, "left").join(longest("B", "b_streak"), keys, "left")
     return out.select(
         F.col("team_a_id").cast("int"), F.col("team_b_id").cast("int"),
         F.col("gpm").cast("double").alias("goals_per_meeting"),
@@ -162,13 +163,22 @@ def h2h_streaks(raw_matches: DataFrame) -> DataFrame:
 
 def team_form_points(raw_matches: DataFrame, n: int = 5) -> DataFrame:
     """Points (3/1/0) each team took from its ``n`` previous scored matches
-    before every match it plays, and how many matches were counted."""
+    before every match it plays, and how many matches were counted.
+
+    Each team-match gets its position in the team's history (a distributed
+    ordinal, so a club with a very long history is spread over many tasks);
+    its points are then sent to the team's next ``n`` positions and summed
+    there.
+    """
     tm = team_matches(raw_matches).withColumn("pts", points("result"))
-    prev = Window.partitionBy("team_id").orderBy(*oldest_first()).rowsBetween(-n, -1)
-    return tm.select(
+    ranked = ordinals_within(tm, ["team_id"], oldest_first(), "i")
+    sent = ranked.select("team_id", "pts", F.explode(F.sequence(F.col("i") + 1, F.col("i") + n)).alias("i"))
+    got = sent.groupBy("team_id", "i").agg(F.sum("pts").alias("form_pts"), F.count(F.lit(1)).alias("prior"))
+    out = ranked.join(got, ["team_id", "i"], "left")
+    return out.select(
         "match_id", F.col("team_id").cast("int"),
-        F.coalesce(F.sum("pts").over(prev), F.lit(0)).cast("int").alias("form_pts"),
-        F.count("pts").over(prev).cast("int").alias("prior_matches"))
+        F.coalesce(F.col("form_pts"), F.lit(0)).cast("int").alias("form_pts"),
+        F.coalesce(F.col("prior"), F.lit(0)).cast("int").alias("prior_matches"))
 
 
 def extended_team_form(raw_matches: DataFrame, as_of: str | None = None) -> DataFrame:
