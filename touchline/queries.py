@@ -22,10 +22,6 @@ from touchline.sources.sinks import replace_dataset, save_table, write_parquet
 
 log = logging.getLogger("touchline")
 
-# Defaults of the parameterised reports.
-DEFAULT_LEAGUE = "Aurelia"
-
-
 def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
     return read_raw_table(spark, root, name)
 
@@ -83,6 +79,14 @@ def _focus(matchups: DataFrame) -> str:
     return row["name"] if row and row["name"] else ""
 
 
+def default_league(spark: SparkSession, root: str) -> str:
+    """Default league of the league reports: the one listing the most teams
+    (ties: name ascending).  One value."""
+    top = (_t(spark, root, "team_leagues").groupBy("league").count()
+           .orderBy(F.col("count").desc(), F.col("league").asc()).first())
+    return top["league"] if top else ""
+
+
 def _states(spark: SparkSession, root: str) -> DataFrame:
     return states.training_match_states(_t(spark, root, "raw_matches"), _t(spark, root, "raw_events"))
 
@@ -252,19 +256,22 @@ def top_rivalries_by_league(spark: SparkSession, root: str) -> DataFrame:
     return leagues.top_rivalries_by_league(_h2h(spark, root), _t(spark, root, "team_leagues"))
 
 
-def league_rivalries(spark: SparkSession, root: str, league: str = DEFAULT_LEAGUE) -> DataFrame:
+def league_rivalries(spark: SparkSession, root: str, league: str | None = None) -> DataFrame:
     """Most-played pairs of one league list with their means and most drawn pair."""
-    return leagues.league_rivalries(_h2h(spark, root), _t(spark, root, "team_leagues"), league)
+    return leagues.league_rivalries(_h2h(spark, root), _t(spark, root, "team_leagues"),
+                                    league or default_league(spark, root))
 
 
-def rivalry_goal_profile(spark: SparkSession, root: str, league: str = DEFAULT_LEAGUE) -> DataFrame:
+def rivalry_goal_profile(spark: SparkSession, root: str, league: str | None = None) -> DataFrame:
     """Goal rates of pairs within one league list."""
-    return leagues.rivalry_goal_profile(_h2h(spark, root), _t(spark, root, "team_leagues"), league)
+    return leagues.rivalry_goal_profile(_h2h(spark, root), _t(spark, root, "team_leagues"),
+                                        league or default_league(spark, root))
 
 
-def top_team_matrix(spark: SparkSession, root: str, league: str = DEFAULT_LEAGUE) -> DataFrame:
+def top_team_matrix(spark: SparkSession, root: str, league: str | None = None) -> DataFrame:
     """Win percentage and goal difference among a league's six winningest teams."""
-    return leagues.top_team_matrix(_h2h(spark, root), _t(spark, root, "team_leagues"), league)
+    return leagues.top_team_matrix(_h2h(spark, root), _t(spark, root, "team_leagues"),
+                                   league or default_league(spark, root))
 
 
 def league_samples(spark: SparkSession, root: str) -> DataFrame:
