@@ -472,10 +472,13 @@ def _heldout_predictions(model: wm.WinModel, labelled: DataFrame) -> DataFrame:
 
 
 def _fit_and_save(spark: SparkSession, root: str, kind: str) -> tuple[wm.WinModel, DataFrame]:
-    labelled = _labelled(spark, root)
+    # The states feed training, scoring and metrics: build them once, and
+    # keep the held-out predictions in the checkpoint folder.
+    labelled = _labelled(spark, root).persist()
     train = labelled.where(F.col("split") == "train")
     model = wm.train_win_model(train) if kind == "gbt_ovr" else wm.train_win_forest(train)
-    pred = _heldout_predictions(model, labelled)
+    pred = _heldout_predictions(model, labelled).checkpoint()
+    labelled.unpersist()
     model.metrics = dict(wm.accuracy_and_majority(pred), split_seed=SPLIT_SEED, test_fraction=TEST_FRACTION)
     wm.save_model(model, source=root)
     log.info("saved %s model %s: %s", kind, model.version, model.metrics)
