@@ -173,3 +173,21 @@ def test_top_team_matrix_counts_wins_under_any_name(spark):
     # Team 1 has 3 wins in all (two under the old name), team 2 has 1, team 3 none.
     assert set(got) == {(1, 2), (2, 1)}
     assert got[(1, 2)].met and got[(1, 2)].win_pct == 100.0 and got[(1, 2)].goal_diff == 1
+
+
+def test_possession_sequences(spark):
+    from touchline.plans import possessions
+    ev = rows.events(spark, [
+        rows.event(1, "a", 1, 1, 11, "Pass", possession_team="Team 1", index=1),
+        rows.event(1, "b", 1, 2, 21, "Pressure", possession_team="Team 1", index=2),
+        rows.event(1, "c", 2, 1, 12, "Shot", 0.3, "Saved", possession_team="Team 1", index=3),
+        rows.event(1, "d", 3, 2, 21, "Pass", possession_team="Team 2", index=4),
+    ]).withColumn("possession", F.when(F.col("id") == "d", 2).otherwise(1).cast("long")) \
+      .withColumn("possession_team", F.when(F.col("id") == "d", F.struct(F.lit(2).cast("long").alias("id"),
+                                                                          F.lit("Team 2").alias("name")))
+                  .otherwise(F.struct(F.lit(1).cast("long").alias("id"), F.lit("Team 1").alias("name"))))
+    got = {r.possession: r for r in possessions.possession_sequences(ev).collect()}
+    one = got[1]
+    assert (one.team_id, one.events, one.passes, one.shots, one.ended_with_shot) == (1, 3, 1, 1, True)
+    assert one.xg == pytest.approx(0.3) and (one.start_second, one.end_second) == (60, 120)
+    assert got[2].team_id == 2 and got[2].ended_with_shot is False

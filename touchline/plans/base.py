@@ -31,7 +31,8 @@ def clean_events(raw_events: DataFrame) -> DataFrame:
 
     Columns: match_id, event_id, index, period, minute, second, timestamp,
     event_type, team_id, team_name, player_id, player_name, x, y, located,
-    shot_xg, shot_outcome, card, pass_end_x, pass_end_y, possession_team_name.
+    shot_xg, shot_outcome, card, pass_end_x, pass_end_y, possession_team_name,
+    possession_team_id, possession.
     """
     ev = (raw_events
           .where(F.col("corrupt_record").isNull())
@@ -49,7 +50,8 @@ def clean_events(raw_events: DataFrame) -> DataFrame:
               F.col("foul_committed.card.name").alias("card"),
               element("pass.end_location", 0).alias("pass_end_x"),
               element("pass.end_location", 1).alias("pass_end_y"),
-              F.col("possession_team.name").alias("possession_team_name"))
+              F.col("possession_team.name").alias("possession_team_name"),
+              F.col("possession_team.id").alias("possession_team_id"), "possession")
           .where(F.col("match_id").isNotNull()))
     return ev.dropDuplicates(["match_id", "event_id"])
 

@@ -14,7 +14,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.plans import ingest, leagues, pitch, players, states, teams
+from touchline.plans import ingest, leagues, pitch, players, possessions, states, teams
 from touchline.plans import model as wm
 from touchline.session import warehouse_root
 from touchline.sources.raw import read_raw_table
@@ -449,6 +449,11 @@ def match_xg_gap(spark: SparkSession, root: str) -> DataFrame:
     return pitch.match_xg_gap(pitch.team_shot_summary(pitch.shot_map(_t(spark, root, "raw_events"), m)), m)
 
 
+def possession_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """Each spell of possession: team, events, passes, clock span, shots, xG."""
+    return possessions.possession_sequences(_t(spark, root, "raw_events"))
+
+
 def player_match_summary(spark: SparkSession, root: str) -> DataFrame:
     """Shots, goals, xG and touches per match and player."""
     return pitch.player_match_summary(_t(spark, root, "raw_events"))
