@@ -79,7 +79,7 @@ def player_vs_team(raw_events: DataFrame, raw_lineups: DataFrame) -> DataFrame:
         F.max("opponent_team_name").alias("opponent_team_name"),
         F.count(F.lit(1)).alias("total_appearances"),
         F.sum("goals").alias("goals"), F.sum("shots").alias("shots"), F.sum("xg").alias("xg"))
-    # One name per player across all of his opponents.
+    # One name per player across all of their opponents.
     name = F.max("player_name").over(Window.partitionBy("player_id"))
     return agg.select(
         F.col("player_id").cast("int"), name.alias("player_name"),
