@@ -53,3 +53,41 @@ def test_results_ignore_input_order(spark, tables):
 def test_form_points_from_previous_matches(spark, tables):
     fp = teams.team_form_points(read_raw_table(spark, tables, "raw_matches"))
     assert fp.where("prior_matches < 0 or prior_matches > 5 or form_pts > 3 * prior_matches").count() == 0
+
+
+def _random_matches(draw_rows):
+    import rows
+    out = []
+    for i, (h, a, hs, as_, day) in enumerate(draw_rows):
+        if h == a:
+            continue
+        out.append(rows.match(i + 1, f"2021-{1 + day // 28:02d}-{1 + day % 28:02d}", h, a, hs, as_))
+    return out
+
+
+def test_h2h_laws_on_generated_matches(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    import rows
+    match_rows = st.lists(st.tuples(st.integers(1, 5), st.integers(1, 5), st.integers(0, 4) | st.none(),
+                                    st.integers(0, 4), st.integers(0, 300)), min_size=1, max_size=25)
+
+    @settings(max_examples=5, deadline=None)
+    @given(match_rows)
+    def check(generated):
+        made = _random_matches(generated)          # made-up fixtures; a NULL home score means unplayed
+        if not made:
+            return
+        m = rows.matches(spark, made)
+        h2h = {(r.team_a_id, r.team_b_id): r for r in teams.h2h_records(m).collect()}
+        for (a, b), r in h2h.items():
+            assert r.team_a_wins + r.draws + r.team_b_wins == r.total_meetings
+            mirror = h2h[(b, a)]
+            assert (mirror.team_a_wins, mirror.team_b_goals) == (r.team_b_wins, r.team_a_goals)
+            assert len(r.last_5_results.split(",")) == min(5, r.total_meetings)
+        played = [x for x in made if x[7] is not None]
+        assert sum(r.total_meetings for r in h2h.values()) == 2 * len(played)
+        st_rows = states.training_match_states(m, rows.events(spark, [])).groupBy("match_id").count().collect()
+        assert len(st_rows) == len(played) and all(r["count"] == 96 for r in st_rows)
+    check()
