@@ -157,3 +157,36 @@ def player_match_summary(raw_events: DataFrame) -> DataFrame:
     return agg.select("match_id", F.col("player_id").cast("int"), F.col("shots").cast("bigint"),
                       F.col("goals").cast("bigint"), xg_total("xg").alias("xg"), F.col("touches").cast("bigint"))
 
+
+
+def team_xg_table(raw_events: DataFrame, raw_matches: DataFrame) -> DataFrame:
+    """Per competition, season (from the match file name) and team: scored
+    matches played and, per match, xG for and against, their difference and
+    goals for and against.  xG sums every shot of the two sides (NULL as 0)."""
+    from touchline.functions.columns import file_stem_id
+    from touchline.plans.base import scored_matches
+    m = scored_matches(raw_matches).select(
+        "match_id", F.col("competition.competition_name").alias("competition_name"),
+        file_stem_id("source_file", "int").alias("season_id"), "home_id", "away_id", "home_score", "away_score")
+    shots = shot_flags(clean_events(raw_events).where(F.col("event_type") == SHOT))
+    per_team = shots.groupBy("match_id", "team_id").agg(F.sum("xg").alias("xg"))
+    sides = m.select("match_id", "competition_name", "season_id", F.inline(F.array(
+        F.struct(F.col("home_id").alias("team_id"), F.col("away_id").alias("opponent_id"),
+                 F.col("home_score").alias("gf"), F.col("away_score").alias("ga")),
+        F.struct(F.col("away_id").alias("team_id"), F.col("home_id").alias("opponent_id"),
+                 F.col("away_score").alias("gf"), F.col("home_score").alias("ga")))))
+    xg_for = per_team.select("match_id", "team_id", F.col("xg").alias("xg_for"))
+    xg_against = per_team.select("match_id", F.col("team_id").alias("opponent_id"), F.col("xg").alias("xg_against"))
+    rows = (sides.join(xg_for, ["match_id", "team_id"], "left")
+            .join(xg_against, ["match_id", "opponent_id"], "left"))
+    agg = rows.groupBy("competition_name", "season_id", "team_id").agg(
+        F.count(F.lit(1)).alias("matches"),
+        F.sum(F.coalesce(F.col("xg_for"), F.lit(0).cast(XG_DECIMAL))).alias("xf"),
+        F.sum(F.coalesce(F.col("xg_against"), F.lit(0).cast(XG_DECIMAL))).alias("xa"),
+        F.sum("gf").alias("gf"), F.sum("ga").alias("ga"))
+    n = F.col("matches").cast("double")
+    return agg.select(
+        "competition_name", "season_id", F.col("team_id").cast("int"), F.col("matches").cast("bigint"),
+        (xg_total("xf") / n).alias("xg_for_per_match"), (xg_total("xa") / n).alias("xg_against_per_match"),
+        ((xg_total("xf") - xg_total("xa")) / n).alias("xg_diff_per_match"),
+        (F.col("gf") / n).alias("goals_for_per_match"), (F.col("ga") / n).alias("goals_against_per_match"))

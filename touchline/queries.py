@@ -454,6 +454,11 @@ def possession_sequences(spark: SparkSession, root: str) -> DataFrame:
     return possessions.possession_sequences(_t(spark, root, "raw_events"))
 
 
+def team_xg_table(spark: SparkSession, root: str) -> DataFrame:
+    """Per competition, season and team: xG and goals for and against per match."""
+    return pitch.team_xg_table(_t(spark, root, "raw_events"), _t(spark, root, "raw_matches"))
+
+
 def player_match_summary(spark: SparkSession, root: str) -> DataFrame:
     """Shots, goals, xG and touches per match and player."""
     return pitch.player_match_summary(_t(spark, root, "raw_events"))
