@@ -15,7 +15,8 @@ def plan(df) -> str:
 
 BATCH_JOBS = ["player_leaderboard", "team_form_points", "h2h_streaks", "top_matchups", "touch_heatmap",
               "pass_network_edges", "shot_map", "match_states_with_cards_and_form", "events_table_profile",
-              "quarantine_bad_events", "league_samples", "top_team_matrix", "extended_team_form"]
+              "quarantine_bad_events", "league_samples", "top_team_matrix", "extended_team_form",
+              "possession_sequences", "team_xg_table", "player_form_trend", "extended_player_stats"]
 
 
 @pytest.mark.parametrize("name", BATCH_JOBS)

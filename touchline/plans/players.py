@@ -333,3 +333,23 @@ def top_scorer_name(matchups: DataFrame) -> DataFrame:
     per = matchups.groupBy("player_id").agg(F.sum("goals").alias("g"), F.max("player_name").alias("name"))
     return top_k(per, [F.col("g").desc(), F.col("player_id").asc()], 1).select("name")
 
+
+
+def player_form_trend(raw_events: DataFrame, raw_matches: DataFrame, n: int = 5) -> DataFrame:
+    """For every match of a player (with a match record): shots, goals and xG
+    over that match and the player's ``n - 1`` previous ones, in match-date
+    order, to show whose finishing is improving or fading.  Positions in a
+    player's history come from a distributed ordinal, so a player with a very
+    long career is spread over many tasks."""
+    from touchline.operators.prefix import ordinals_within
+    mt = player_match_totals(clean_events(raw_events))
+    dated = mt.join(latest_matches(raw_matches).select("match_id", "match_date"), "match_id", "inner")
+    ranked = ordinals_within(dated, ["player_id"], [F.col("match_date").asc(), F.col("match_id").asc()], "i")
+    sent = ranked.select("player_id", "shots", "goals", "xg",
+                         F.explode(F.sequence(F.col("i"), F.col("i") + n - 1)).alias("i"))
+    window = sent.groupBy("player_id", "i").agg(
+        F.count(F.lit(1)).alias("matches"), F.sum("shots").alias("shots"), F.sum("goals").alias("goals"),
+        F.sum("xg").alias("xg"))
+    out = ranked.select("player_id", "i", "match_id", "match_date").join(window, ["player_id", "i"], "inner")
+    return out.select(F.col("player_id").cast("int"), "match_id", "match_date", F.col("matches").cast("int"),
+                      F.col("shots").cast("bigint"), F.col("goals").cast("bigint"), xg_total("xg").alias("xg"))

@@ -125,6 +125,11 @@ def extended_player_stats(spark: SparkSession, root: str) -> DataFrame:
                                          _t(spark, root, "raw_matches"))
 
 
+def player_form_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Each player's shots, goals and xG over every match and the four before it."""
+    return players.player_form_trend(_t(spark, root, "raw_events"), _t(spark, root, "raw_matches"))
+
+
 # --------------------------------------------------------------------------- matchup reports
 
 def matchup_metrics(spark: SparkSession, root: str) -> DataFrame:
