@@ -20,9 +20,14 @@ from pyspark.sql.types import ArrayType, DoubleType, StructField
 from touchline.llm.text import LOWER, Block, annotate, mix, per_document, stored
 
 
+# Text whose trigrams fit no known language better than chance.
+UNKNOWN = "und"
+
+
 @dataclass(frozen=True)
 class LanguageModel:
-    """log P(trigram bucket | language), one column per language."""
+    """log P(trigram bucket | language), one column per language; the last one is
+    ``UNKNOWN``, for which all trigrams are equally likely."""
 
     languages: tuple[str, ...]
     table: np.ndarray
@@ -54,13 +59,13 @@ def fit_languages(docs: DataFrame, declared: str = "lang", text: str = "text", r
     usable = docs.select(_code(declared).alias("code"), F.col(text).cast("string").alias("text")).where(
         "code IS NOT NULL AND length(text) BETWEEN 20 AND " + str(max_chars))
     sample = usable.withColumn("h", F.xxhash64("text")).orderBy("h", "code").limit(rows).collect()
-    languages = tuple(sorted({r["code"] for r in sample})) or ("und",)
-    counts = np.full((buckets, len(languages)), 0.5)
+    languages = tuple(sorted({r["code"] for r in sample}))
+    counts = np.full((buckets, len(languages) + 1), 0.5)
     for k, code in enumerate(languages):
         texts = [r["text"].encode() for r in sample if r["code"] == code]
         block = Block(np.frombuffer(b"".join(texts), np.uint8), np.cumsum([0, *map(len, texts)]))
         counts[:, k] += np.bincount(_trigrams(block, buckets)[0], minlength=buckets)
-    return LanguageModel(languages, np.log(counts / counts.sum(0)))
+    return LanguageModel((*languages, UNKNOWN), np.log(counts / counts.sum(0)))
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, declared: Column | None = None,
@@ -119,6 +124,11 @@ def identify_languages(docs: DataFrame, model: LanguageModel, declared: Column |
                       (1 / share).alias("confidence"))
 
 
+def in_known_language(min_confidence: float = 0.5) -> Column:
+    """Whether ``identify_languages`` found a known language with enough confidence."""
+    return (F.col("language") != UNKNOWN) & (F.col("confidence") >= min_confidence)
+
+
 def page_parts(pages: DataFrame) -> DataFrame:
     """``pages`` (url, html) with ``text`` (markup removed), ``declared`` (language
     of the html tag), ``host`` and ``suffix`` of the address."""

@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.llm import boilerplate, decontamination, language, packing, quality, rules, toxicity
+from touchline.llm import boilerplate, decontamination, language, packing, quality, rules, similarity, toxicity
 from touchline.llm.labels import fold
 
 
@@ -20,7 +20,7 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
     docs = _table(spark, root, "documents")
     model = language.fit_languages(docs)
     found = language.identify_languages(docs, model, F.col("lang"), None, F.col("source"), keep=["doc_id", "lang"])
-    return found.withColumn("kept", F.col("confidence") >= 0.5)
+    return found.withColumn("kept", language.in_known_language())
 
 
 def page_languages(spark: SparkSession, root: str) -> DataFrame:
@@ -50,6 +50,11 @@ def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     return packing.pack(_table(spark, root, "documents").select("doc_id", "text"))
 
 
+def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
+    """The group of near-copies that each document belongs to."""
+    return similarity.near_duplicates(_table(spark, root, "documents"))
+
+
 def quality_scores(spark: SparkSession, root: str) -> DataFrame:
     """Quality of every document, learned from four fifths of the labels."""
     docs = _table(spark, root, "documents")
