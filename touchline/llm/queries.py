@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.llm import boilerplate, decontamination, language, packing, quality, rules, similarity, toxicity
+from touchline.llm import boilerplate, decontamination, language, packing, quality, rules, scoring, similarity, toxicity
 from touchline.llm.labels import fold
 
 
@@ -75,6 +75,13 @@ def benchmark_contamination(spark: SparkSession, root: str) -> DataFrame:
                         (F.size("matches") > 0).alias("contaminated"))
 
 
+def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Log probability of every document, learned from six sevenths of them."""
+    held_out = fold(F.col("doc_id"), 7) == 2
+    scores = scoring.score_documents(_table(spark, root, "documents"), ~held_out)
+    return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
+
+
 def rule_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Text statistics of every document and the verdict of the learned quality rules."""
     docs = _table(spark, root, "documents")
