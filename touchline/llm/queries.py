@@ -7,7 +7,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.llm import boilerplate, decontamination, language, packing, quality, rules, scoring, similarity, toxicity
+from touchline.llm import (
+    boilerplate, decontamination, language, packing, quality, repeats, rules, scoring, similarity, toxicity,
+)
 from touchline.llm.labels import fold
 
 
@@ -55,6 +57,14 @@ def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     return similarity.near_duplicates(_table(spark, root, "documents"))
 
 
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """How much of each document repeats earlier text, and a digest of what is left."""
+    found = repeats.remove_repeats(_table(spark, root, "documents"))
+    return found.select("doc_id", F.col("text_bytes").alias("n_bytes"),
+                        (F.col("text_bytes") - F.octet_length("kept")).alias("n_removed"),
+                        F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def quality_scores(spark: SparkSession, root: str) -> DataFrame:
     """Quality of every document, learned from four fifths of the labels."""
     docs = _table(spark, root, "documents")

@@ -81,9 +81,9 @@ def _bind(value: Column, body) -> Column:
 def _repeated_words(words: Column, window: int) -> Column:
     def of(hashes: Column) -> Column:
         def marked(pairs: Column) -> Column:
-            near = lambda i: F.get(pairs, i)["h"]
-            places = F.array_sort(F.transform(
-                F.filter(pairs, lambda p, i: near(i - 1).eqNullSafe(p["h"]) | near(i + 1).eqNullSafe(p["h"])), lambda p: p["i"]))
+            equals = lambda p, i: F.get(pairs, i)["h"].eqNullSafe(p["h"])
+            twice = F.filter(pairs, lambda p, i: equals(p, i - 1) | equals(p, i + 1))
+            places = F.array_sort(F.transform(twice, lambda p: p["i"]))
             # A repeated passage adds its words up to where the next one starts.
             return _bind(places, lambda s: F.aggregate(
                 F.transform(s, lambda at, i: F.least(F.lit(window), F.coalesce(F.get(s, i + 1) - at, F.lit(window)))),

@@ -177,15 +177,16 @@ def _totals(table: pa.Table) -> pa.Table:
     ends = np.cumsum([len(k) for k in keys])
     words = np.zeros(len(keys), np.int64)
     words[0] = ((total > 0) & (known & np.uint64(1) == 1)).sum()
+    counts = [_with_type(total[at[e - len(k):e]]) for e, k in zip(ends, keys)]
     return pa.table({"part": table["part"], "block": table["block"], "known": words,
-                     "counts": pa.array([_with_type(total[at[e - len(k):e]]) for e, k in zip(ends, keys)], pa.binary())})
+                     "counts": pa.array(counts, pa.binary())})
 
 
 def _counted(left: pa.Table, right: pa.Table) -> tuple[dict, Tokens, np.ndarray]:
     row = {k: v[0] for k, v in left.select(["ids", "learn", "offsets", "data"]).to_pydict().items()}
     answers = sorted(zip(right["part"].to_pylist(), right["counts"].to_pylist()))
-    return row, _tokens(_read(row["offsets"], row["data"])), np.concatenate([_from_typed(c) for _, c in answers]).astype(
-        np.int64)
+    counts = np.concatenate([_from_typed(c) for _, c in answers]).astype(np.int64)
+    return row, _tokens(_read(row["offsets"], row["data"])), counts
 
 
 def _cells(left: pa.Table, right: pa.Table, n: int) -> pa.Table:

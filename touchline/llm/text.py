@@ -76,7 +76,7 @@ def blocks(column: pa.Array, max_bytes: int = BLOCK_BYTES) -> Iterator[tuple[int
 
 
 def annotate(df: DataFrame, fields: Sequence[StructField], fn: Callable[[Block], Sequence[pa.Array]],
-             text: str = "text", keep: Sequence[str] | None = None) -> DataFrame:
+             text: str = "text", keep: Sequence[str] | None = None, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """``df`` (or its columns ``keep``) with the columns ``fn`` computes from each text.
 
     ``fn`` returns one array per field, with a value for every document of the
@@ -96,7 +96,7 @@ def annotate(df: DataFrame, fields: Sequence[StructField], fn: Callable[[Block],
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, block in blocks(batch.column(at)):
+            for row, block in blocks(batch.column(at), block_bytes):
                 part = batch.slice(row, block.size)
                 added = [a.cast(t) if isinstance(a, pa.Array) else pa.array(a, t)
                          for a, t in zip(fn(block), added_types)]

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField
 
 from touchline.llm.labels import labelled_sample
-from touchline.llm.text import BLOCK_BYTES, Block, annotate, mix, per_document, prefix_hashes
+from touchline.llm.text import BLOCK_BYTES, LOWER, Block, annotate, mix, per_document, prefix_hashes, words_of
 
 LETTERS = np.zeros(256, bool)
 LETTERS[[*b"abcdefghijklmnopqrstuvwxyz0123456789", *range(0x80, 0x100)]] = True
@@ -86,14 +86,13 @@ def _grams(data: np.ndarray, start: np.ndarray, end: np.ndarray, buckets: int) -
         count = np.maximum(length - n + 1, 0)
         owner = np.repeat(word, count)
         at = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count) + start[owner]
-        edge = (at == start[owner]) + 2 * (at + n == end[owner])
-        grams.append((sums[at + n] - sums[at]) * inverse[at] + edge.astype(np.uint64) * np.uint64(0x9E37) + np.uint64(n))
+        edge = ((at == start[owner]) + 2 * (at + n == end[owner])).astype(np.uint64)
+        grams.append((sums[at + n] - sums[at]) * inverse[at] + edge * np.uint64(0x9E37) + np.uint64(n))
         owners.append(owner)
     return (mix(np.concatenate(grams)) % np.uint64(buckets)).astype(np.int64), np.concatenate(owners)
 
 
 def _distinct_words(block: Block):
-    from touchline.llm.text import LOWER, words_of
     w = words_of(block, LETTERS)
     _, first, inverse = np.unique(w.hash, return_index=True, return_inverse=True)
     return LOWER[block.data], w, first, inverse
