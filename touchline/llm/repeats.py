@@ -118,7 +118,7 @@ def _contexts(batches: Iterator[pa.RecordBatch], length: int, repeated, parts: i
     one block only the first is sent; the others are repeats already (part -1)."""
     table = repeated.value
     for batch in batches:
-        for row, block in blocks(batch.column(1)):
+        for row, block in blocks(batch.column(1), 1 << 20):
             first, stop, key, doc, _ = _runs(block, length)
             bit = key.view(np.int64) % FILTER_BITS
             may = table[bit // 64] >> (bit % 64).astype(np.uint64) & np.uint64(1) == 1
