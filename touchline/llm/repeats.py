@@ -133,7 +133,8 @@ def _contexts(batches: Iterator[pa.RecordBatch], length: int, repeated, parts: i
             start = first - block.offsets[doc]
             again = once[of] != np.arange(len(first))
             itself = again & (ids[doc] == ids[doc[once[of]]]).all(1) & (start == start[once[of]])
-            part = ((key >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
+            # Smallest hashes are small numbers; scrambled, they fill all buckets alike.
+            part = ((mix(key) >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
             part[again] = -1
             by = np.argsort(part, kind="stable")
             by = by[~itself[by]]

@@ -20,7 +20,7 @@ from pyspark.sql.types import StructField, StructType
 
 from touchline.session import work_dir
 
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 1 << 20
 
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[ord("A"):ord("Z") + 1] += 32
