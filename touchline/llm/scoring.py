@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from touchline.llm.text import Block, blocks, mix, per_document, stored, words_of
 
 END = np.uint64(0x656E64)
+PAIR = np.uint64(1 << 63)  # marks the keys of pairs, which so follow all words
 LEVELS = 48  # context-frequency buckets: powers of two
 STEPS = 20  # cells per factor of ten, for the counts that the weights are learned on
 
@@ -40,7 +41,7 @@ class Tokens(NamedTuple):
 
 
 def score_documents(docs: DataFrame, learn: Column, text: str = "text", doc_id: str = "doc_id",
-                    block_bytes: int = 16 << 20, fit_blocks: int = 6) -> DataFrame:
+                    block_bytes: int = 10 << 20, fit_blocks: int = 10) -> DataFrame:
     """(doc_id, n_tokens, n_known, train_tokens, base_score, score) for every row.
 
     Counts come from all documents where ``learn`` holds.  ``score`` is the model's
@@ -107,17 +108,21 @@ def _read(offsets: bytes, data: bytes) -> Block:
 
 
 def _tokens(block: Block) -> Tokens:
-    found = [(w.hash, w.doc + at) for at, piece in _pieces(block) for w in [words_of(piece)]]
+    found = [(w.hash, (w.doc + at).astype(np.int32)) for at, piece in _pieces(block) for w in [words_of(piece)]]
     word, doc = (np.concatenate(x) for x in zip(*found))
     ends = np.searchsorted(doc, np.arange(block.size), "right")
-    word, doc = np.insert(word, ends, END), np.insert(doc, ends, np.arange(block.size))
+    word, doc = np.insert(word, ends, END) >> np.uint64(1), np.insert(doc, ends, np.arange(block.size))
     # The end token also stands before the first word of a text.
-    before = np.concatenate([[END], word[:-1]])
-    pair = mix(before * np.uint64(3) + mix(word)) & ~np.uint64(1)
-    known, at = np.unique(np.concatenate([word | np.uint64(1), pair]), return_inverse=True)
-    at_word = at[:len(word)]
-    context = np.concatenate([[np.searchsorted(known, END | np.uint64(1))], at_word[:-1]])
-    return Tokens(doc, known, at_word, context, at[len(word):])
+    pair = mix(np.concatenate([word[-1:], word[:-1]]) * np.uint64(3) + mix(word)) | PAIR
+    words, at_word = _distinct(word)
+    pairs, at_pair = _distinct(pair)
+    return Tokens(doc, np.concatenate([words, pairs]), at_word, np.concatenate([at_word[-1:], at_word[:-1]]),
+                  at_pair + np.int32(len(words)))
+
+
+def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    known, at = np.unique(keys, return_inverse=True)
+    return known, at.astype(np.int32)
 
 
 def _slices(keys: np.ndarray, parts: int) -> np.ndarray:
@@ -135,7 +140,7 @@ def _requests(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.Reco
         for learn, offsets, data, block in zip(*[batch.column(i).to_pylist() for i in range(4)]):
             t = _tokens(_read(offsets, data))
             use = np.array(learn, bool)[t.doc]
-            counts = np.bincount(np.concatenate([t.word[use], t.pair[use]]), minlength=len(t.keys))
+            counts = np.bincount(t.word[use], minlength=len(t.keys)) + np.bincount(t.pair[use], minlength=len(t.keys))
             # Sorted keys are sent as differences, in as few bytes as those need.
             step = np.diff(t.keys, prepend=np.uint64(0))
             rows, cut = [], _slices(t.keys, parts)
@@ -176,7 +181,7 @@ def _totals(table: pa.Table) -> pa.Table:
     total = np.bincount(at, np.concatenate([_from_typed(c) for c in rows["counts"]]), len(known)).astype(np.int64)
     ends = np.cumsum([len(k) for k in keys])
     words = np.zeros(len(keys), np.int64)
-    words[0] = ((total > 0) & (known & np.uint64(1) == 1)).sum()
+    words[0] = ((total > 0) & (known < PAIR)).sum()
     counts = [_with_type(total[at[e - len(k):e]]) for e, k in zip(ends, keys)]
     return pa.table({"part": table["part"], "block": table["block"], "known": words,
                      "counts": pa.array(counts, pa.binary())})
