@@ -62,3 +62,17 @@ def test_schemas_of_bronze_tables(spark):
     got = {r.column_name: r.data_type for r in table.collect()}
     assert got["competition_id"] == "int" and got["home_team"] == "struct<home_team_id:bigint,home_team_name:string>"
     assert len(got) == len(schemas.RAW_MATCH.fields) + 2
+
+
+def test_passing_and_quarantined_events_make_up_the_input(spark, sf001):
+    from touchline.plans import ingest
+    raw = spark.read.parquet(f"{sf001}/raw_events.parquet")
+    # Made-up case: one file's events are stored twice.
+    some = raw.where("corrupt_record IS NULL").first()["source_file"]
+    raw = raw.unionAll(raw.where(raw.source_file == some))
+    bad = ingest.quarantine_bad_events(raw)
+    good = ingest.passing_events(raw, bad)
+    assert good.count() + bad.count() == raw.count()
+    assert good.where(good.source_file == some).count() > 0
+    rates = {r["rule"]: r["pass_rate"] for r in ingest.quarantine_pass_rates(raw, bad).collect()}
+    assert set(rates) == {*ingest.RULES, "all"} and rates["duplicate"] < 1

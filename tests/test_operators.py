@@ -69,3 +69,13 @@ def test_ordinals_within_match_row_number(spark):
     got = ordinals_within(df, ["g"], [F.col("t").asc()], "o", partitions=6)
     want = df.withColumn("o", F.row_number().over(Window.partitionBy("g").orderBy("t")).cast("long"))
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_ordinals_of_many_rows_equal_a_window(spark):
+    from pyspark.sql import Window
+
+    from touchline.operators.prefix import ordinals_within
+    df = spark.range(60_000).selectExpr("id % 7 AS g", "hash(id, 3) AS t", "id", "repeat('x', int(id % 30)) AS extra")
+    got = ordinals_within(df, ["g"], [F.col("t"), F.col("id")], "o", partitions=12)
+    want = df.withColumn("w", F.row_number().over(Window.partitionBy("g").orderBy("t", "id"))).select("id", "w")
+    assert got.join(want, "id").where("o = w").count() == 60_000

@@ -13,13 +13,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from touchline.sources.sinks import stored
+
 
 def global_running_sums(df: DataFrame, order: Sequence[Column], cols: Sequence[str],
                         partitions: int | None = None) -> DataFrame:
     """Add ``cum_<col>`` = sum of ``col`` over all rows up to and including
     this one in ``order`` (which must be a total order)."""
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *order).withColumn("_pid", F.spark_partition_id())
+    # The bounds of the ranges come from a sample, so they differ each time they are
+    # computed.  Rows and partition totals must see the same ranges: write them once.
+    ranged = stored(df.repartitionByRange(n, *order).withColumn("_pid", F.spark_partition_id()), "running-sums")
     within = Window.partitionBy("_pid").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     for c in cols:
         ranged = ranged.withColumn(f"_in_{c}", F.sum(c).over(within))

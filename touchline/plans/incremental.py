@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 from touchline.plans.base import clean_events
 from touchline.plans.players import career_from_match_totals, player_match_totals
 from touchline.session import checkpoint_root
+from touchline.sources.raw import read_if_exists
 
 BUCKETS = 64
 EVENT_KEY = ["match_id", "event_id"]
@@ -31,10 +32,8 @@ def match_bucket(buckets: int = BUCKETS) -> F.Column:
 
 
 def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    try:
-        return spark.read.parquet(path)
-    except Exception:
-        return spark.createDataFrame([], schema)
+    found = read_if_exists(spark, path)
+    return spark.createDataFrame([], schema) if found is None else found
 
 
 def _touched(df: DataFrame) -> list[int]:
@@ -129,9 +128,8 @@ def refresh_career(spark: SparkSession, store: str, new_raw_events: DataFrame,
 
 def current_career(spark: SparkSession, store: str, schema: T.StructType | None = None) -> DataFrame:
     """The newest career version of a store (empty with ``schema`` when none)."""
-    try:
-        versions = spark.read.parquet(f"{store}/career")
-    except Exception:
+    versions = read_if_exists(spark, f"{store}/career")
+    if versions is None:
         return spark.createDataFrame([], schema)
     newest = versions.agg(F.max("v")).first()[0]
     return spark.read.parquet(f"{store}/career/v={newest}")

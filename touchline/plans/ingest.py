@@ -231,12 +231,25 @@ def replicate(df: DataFrame, count_col: str, chunk: int = 10_000) -> DataFrame:
     return out.drop("_chunk", "_size", "_i", count_col)
 
 
+def passing_events(raw_events: DataFrame, quarantined: DataFrame) -> DataFrame:
+    """The raw events that are not quarantined.  Of an event stored several times
+    only the surplus copies are quarantined, so one copy passes."""
+    key = ["source_file", "id"]
+    bad = quarantined.groupBy(*key).agg(F.count(F.lit(1)).alias("bad"))
+    gone = raw_events.groupBy(*key).agg(F.count(F.lit(1)).alias("n")).alias("a").join(
+        bad.alias("b"), F.expr("a.source_file <=> b.source_file AND a.id <=> b.id")).where("bad >= n").select("a.*")
+    return raw_events.dropDuplicates(key).alias("e").join(
+        gone.alias("g"), F.expr("e.source_file <=> g.source_file AND e.id <=> g.id"), "left_anti")
+
+
 def quarantine_pass_rates(raw_events: DataFrame, quarantined: DataFrame) -> DataFrame:
     """Share of raw rows passing each rule and all rules."""
     total = raw_events.agg(F.count(F.lit(1)).alias("total"))
     per = quarantined.select(F.explode("failed").alias("rule")).groupBy("rule").agg(
         F.count(F.lit(1)).alias("failed"))
     allr = quarantined.agg(F.count(F.lit(1)).alias("failed")).select(F.lit("all").alias("rule"), "failed")
+    rules = raw_events.sparkSession.createDataFrame([(r,) for r in RULES], "rule string")
+    per = rules.join(per, "rule", "left").withColumn("failed", F.coalesce("failed", F.lit(0)))
     return (per.unionByName(allr).withColumn("total", total.scalar())
             .withColumn("pass_rate", 1.0 - F.try_divide(F.col("failed"), F.col("total"))))
 

@@ -400,9 +400,7 @@ def quarantine_bad_events(spark: SparkSession, root: str) -> DataFrame:
     stored = spark.read.parquet(f"{out}/quarantine")
     rates = ingest.quarantine_pass_rates(raw, stored).collect()
     log.info("event validation pass rates: %s", {r["rule"]: round(r["pass_rate"], 4) for r in rates})
-    bad = stored.select("source_file", "id").distinct()
-    clean = raw.join(bad, ["source_file", "id"], "left_anti")
-    write_parquet(ingest.ingest_events(clean), f"{out}/clean_events")
+    write_parquet(ingest.ingest_events(ingest.passing_events(raw, stored)), f"{out}/clean_events")
     return stored
 
 

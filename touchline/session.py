@@ -67,17 +67,16 @@ def warehouse_root(spark: SparkSession) -> str:
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/touchline"
 
 
-def sizing(input_bytes: int, cores: int, partition_bytes: int = 256 << 20,
-           max_partitions: int = 200_000) -> dict[str, str]:
+def sizing(input_bytes: int, cores: int, partition_bytes: int = 256 << 20) -> dict[str, str]:
     """Settings that size scans and shuffles for an input volume.
 
     Scan splits and the adaptive target are ``partition_bytes``.  The initial
     shuffle partition count gives one partition per ``partition_bytes`` of
-    input (at least two per core, at most ``max_partitions``); adaptive
+    input (at least two per core); adaptive
     execution then coalesces the partitions that turn out small after pruning
     and partial aggregation, and splits skewed ones.
     """
-    parts = min(max_partitions, max(2 * cores, math.ceil(input_bytes / partition_bytes)))
+    parts = max(2 * cores, math.ceil(input_bytes / partition_bytes))
     return {
         "spark.sql.files.maxPartitionBytes": str(partition_bytes),
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),

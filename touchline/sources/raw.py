@@ -10,6 +10,7 @@ rows in Parquet read them with :func:`read_raw_table`.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,6 +27,17 @@ def read_raw_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
+def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet dataset at ``path``, or None if there is no such path.  Any other
+    failure to read it is raised."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def read_json_documents(spark: SparkSession, glob: str, schema: T.StructType) -> DataFrame:
     """Read multi-line JSON array files, one row per top-level element.
 
@@ -57,8 +69,9 @@ def merged_schema(required: T.StructType, inferred: T.StructType) -> T.StructTyp
     return T.StructType(required.fields + extra)
 
 
-def read_event_documents(spark: SparkSession, glob: str, sampling_ratio: float = 0.1) -> DataFrame:
-    """Read raw event files with the fixed event schema plus any unknown fields."""
+def read_event_documents(spark: SparkSession, glob: str, sampling_ratio: float = 1.0) -> DataFrame:
+    """Read raw event files with the fixed event schema plus any unknown fields.
+    A ``sampling_ratio`` below 1 is faster, but misses fields outside the sample."""
     inferred = (spark.read.option("multiLine", True).option("samplingRatio", sampling_ratio)
                 .json(glob).schema)
     return read_json_documents(spark, glob, merged_schema(schemas.RAW_EVENT, inferred))

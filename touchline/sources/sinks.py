@@ -13,7 +13,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from touchline.session import warehouse_root
+from touchline.session import warehouse_root, work_dir
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None,
@@ -31,6 +31,14 @@ def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = Non
     writer.parquet(path)
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to the shared work folder and read it back: everything that
+    starts from the result sees the same rows, also after executors are lost."""
+    path = work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def replace_dataset(df: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
     """Replace the data and schema at ``path`` and return the stored rows."""
     df.write.format(fmt).mode("overwrite").option("compression", "snappy").save(path)
