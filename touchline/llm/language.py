@@ -58,7 +58,10 @@ def fit_languages(docs: DataFrame, declared: str = "lang", text: str = "text", r
     characters with a declared language (the hash order of the texts decides)."""
     usable = docs.select(_code(declared).alias("code"), F.col(text).cast("string").alias("text")).where(
         "code IS NOT NULL AND length(text) BETWEEN 20 AND " + str(max_chars))
-    sample = usable.withColumn("h", F.xxhash64("text")).orderBy("h", "code").limit(rows).collect()
+    usable = usable.withColumn("h", F.xxhash64("text"))
+    # Find the bound on the hashes alone, so that only the sample's texts travel.
+    last = usable.select("h").distinct().orderBy("h").limit(rows).agg(F.max("h")).first()[0]
+    sample = usable.where(F.col("h") <= F.lit(last)).dropDuplicates(["h", "code"]).orderBy("h", "code").collect()
     languages = tuple(sorted({r["code"] for r in sample}))
     counts = np.full((buckets, len(languages) + 1), 0.5)
     for k, code in enumerate(languages):
