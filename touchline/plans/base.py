@@ -20,40 +20,50 @@ SHOT, GOAL, PASS = "Shot", "Goal", "Pass"
 PRESSURE, DRIBBLE, FOUL, RED_CARD = "Pressure", "Dribble", "Foul Committed", "Red Card"
 
 
-def clean_events(raw_events: DataFrame) -> DataFrame:
-    """Analysis-ready events.
+def flat_events(raw_events: DataFrame, types: list[str] | None = None) -> DataFrame:
+    """Events with typed columns, repeats included; only those of ``types``, if given.
 
     Drops corrupt rows and files whose name is not ``{digits}.json`` (a
     re-delivered copy such as ``123 (1).json`` repeats the original file).
-    Copies of one event in a file are identical, so any survivor will do;
-    the de-duplication is an aggregate, which collapses copies map-side
-    before the shuffle even when one event is repeated very often.
 
     Columns: match_id, event_id, index, period, minute, second, timestamp,
     event_type, team_id, team_name, player_id, player_name, x, y, located,
     shot_xg, shot_outcome, card, pass_end_x, pass_end_y, possession_team_name,
     possession_team_id, possession.
     """
-    ev = (raw_events
-          .where(F.col("corrupt_record").isNull())
-          .select(
-              file_stem_id("source_file").alias("match_id"),
-              F.col("id").alias("event_id"),
-              "index", "period", "minute", "second", "timestamp",
-              F.col("type.name").alias("event_type"),
-              F.col("team.id").alias("team_id"), F.col("team.name").alias("team_name"),
-              F.col("player.id").alias("player_id"), F.col("player.name").alias("player_name"),
-              element("location", 0).alias("x"), element("location", 1).alias("y"),
-              F.coalesce(F.size("location") >= 2, F.lit(False)).alias("located"),
-              F.col("shot.statsbomb_xg").alias("shot_xg"),
-              F.col("shot.outcome.name").alias("shot_outcome"),
-              F.col("foul_committed.card.name").alias("card"),
-              element("pass.end_location", 0).alias("pass_end_x"),
-              element("pass.end_location", 1).alias("pass_end_y"),
-              F.col("possession_team.name").alias("possession_team_name"),
-              F.col("possession_team.id").alias("possession_team_id"), "possession")
-          .where(F.col("match_id").isNotNull()))
-    return ev.dropDuplicates(["match_id", "event_id"])
+    wanted = F.col("corrupt_record").isNull()
+    if types:
+        wanted &= F.col("type.name").isin(types)
+    return (raw_events
+            .where(wanted)
+            .select(
+                file_stem_id("source_file").alias("match_id"),
+                F.col("id").alias("event_id"),
+                "index", "period", "minute", "second", "timestamp",
+                F.col("type.name").alias("event_type"),
+                F.col("team.id").alias("team_id"), F.col("team.name").alias("team_name"),
+                F.col("player.id").alias("player_id"), F.col("player.name").alias("player_name"),
+                element("location", 0).alias("x"), element("location", 1).alias("y"),
+                F.coalesce(F.size("location") >= 2, F.lit(False)).alias("located"),
+                F.col("shot.statsbomb_xg").alias("shot_xg"),
+                F.col("shot.outcome.name").alias("shot_outcome"),
+                F.col("foul_committed.card.name").alias("card"),
+                element("pass.end_location", 0).alias("pass_end_x"),
+                element("pass.end_location", 1).alias("pass_end_y"),
+                F.col("possession_team.name").alias("possession_team_name"),
+                F.col("possession_team.id").alias("possession_team_id"), "possession")
+            .where(F.col("match_id").isNotNull()))
+
+
+def clean_events(raw_events: DataFrame, types: list[str] | None = None) -> DataFrame:
+    """Analysis-ready events: :func:`flat_events`, each event once.
+
+    Copies of one event in a file are identical, so any survivor will do;
+    the de-duplication is an aggregate, which collapses copies map-side
+    before the shuffle even when one event is repeated very often.  Name the
+    ``types`` a job needs, so that no others are shuffled.
+    """
+    return flat_events(raw_events, types).dropDuplicates(["match_id", "event_id"])
 
 
 XG_DECIMAL = "decimal(38,18)"

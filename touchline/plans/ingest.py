@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from touchline.functions.columns import competition_id_from_path, element, file_stem_id
 from touchline.operators.ranking import top_k
 from touchline.operators.stats import table_profile, value_counts
-from touchline.plans.base import DRIBBLE, PASS, PRESSURE, SHOT, clean_events, latest_matches
+from touchline.plans.base import DRIBBLE, PASS, PRESSURE, SHOT, clean_events, flat_events, latest_matches
 
 _NON_RECORD = {"source_file", "corrupt_record"}
 
@@ -260,7 +260,7 @@ def shot_xg_quantiles_approx(raw_events: DataFrame, raw_matches: DataFrame,
     """Approximate xG quantiles of shots per competition (rank error at most
     ``n / accuracy``); the sketches merge map-side, so a competition holding a
     large share of the shots is no hot spot."""
-    shots = clean_events(raw_events).where((F.col("event_type") == SHOT) & F.col("shot_xg").isNotNull())
+    shots = clean_events(raw_events, [SHOT]).where(F.col("shot_xg").isNotNull())
     comp = latest_matches(raw_matches).select("match_id", F.col("competition.competition_name")
                                               .alias("competition_name"))
     per = shots.join(comp, "match_id", "inner").groupBy("competition_name").agg(
@@ -273,7 +273,7 @@ def shot_xg_quantiles_approx(raw_events: DataFrame, raw_matches: DataFrame,
 def distinct_players_approx(raw_events: DataFrame, raw_matches: DataFrame, rsd: float = 0.02) -> DataFrame:
     """Approximate distinct players per competition and season (HyperLogLog++
     with relative standard deviation ``rsd``)."""
-    ev = clean_events(raw_events).where(F.col("player_id").isNotNull()).select("match_id", "player_id")
+    ev = flat_events(raw_events).where(F.col("player_id").isNotNull()).select("match_id", "player_id")
     m = latest_matches(raw_matches).select(
         "match_id", F.col("competition.competition_name").alias("competition_name"),
         file_stem_id("source_file", "int").alias("season_id"))

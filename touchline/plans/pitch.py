@@ -111,8 +111,7 @@ def pass_network_edges(raw_events: DataFrame, min_passes: int = 10, min_count: i
 def shot_map(raw_events: DataFrame, raw_matches: DataFrame) -> DataFrame:
     """Every located shot with an xG: goal flag, plot position with the away
     side mirrored to ``(120 - x, 80 - y)`` and marker weight ``1400 * xG``."""
-    ev = clean_events(raw_events).where((F.col("event_type") == SHOT) & F.col("located")
-                                        & F.col("shot_xg").isNotNull())
+    ev = clean_events(raw_events, [SHOT]).where(F.col("located") & F.col("shot_xg").isNotNull())
     sides = latest_matches(raw_matches).select("match_id", "away_id")
     shots = ev.join(sides, "match_id", "left")
     away = F.coalesce(F.col("team_id") == F.col("away_id"), F.lit(False))
@@ -168,7 +167,7 @@ def team_xg_table(raw_events: DataFrame, raw_matches: DataFrame) -> DataFrame:
     m = scored_matches(raw_matches).select(
         "match_id", F.col("competition.competition_name").alias("competition_name"),
         file_stem_id("source_file", "int").alias("season_id"), "home_id", "away_id", "home_score", "away_score")
-    shots = shot_flags(clean_events(raw_events).where(F.col("event_type") == SHOT))
+    shots = shot_flags(clean_events(raw_events, [SHOT]))
     per_team = shots.groupBy("match_id", "team_id").agg(F.sum("xg").alias("xg"))
     sides = m.select("match_id", "competition_name", "season_id", F.inline(F.array(
         F.struct(F.col("home_id").alias("team_id"), F.col("away_id").alias("opponent_id"),

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from touchline.functions.columns import final_outcome
 from touchline.operators.stats import running_totals
-from touchline.plans.base import FOUL, RED_CARD, clean_events, scored_matches, shot_flags, xg_total
+from touchline.plans.base import FOUL, RED_CARD, SHOT, clean_events, scored_matches, shot_flags, xg_total
 from touchline.plans.teams import team_form_points
 
 LAST_MINUTE = 95
@@ -89,7 +89,7 @@ def _states(raw_matches: DataFrame, raw_events: DataFrame, last_minute: int,
             max_period: int | None, with_cards_and_form: bool) -> DataFrame:
     matches = scored_matches(raw_matches)
     grid = match_minute_grid(matches, last_minute)
-    incidents = minute_incidents(clean_events(raw_events), matches, last_minute, max_period)
+    incidents = minute_incidents(clean_events(raw_events, [SHOT, FOUL]), matches, last_minute, max_period)
     states = cumulative_states(grid, incidents)
     labels = matches.select("match_id", "home_id", "away_id",
                             final_outcome("home_score", "away_score").alias("final_outcome"))
