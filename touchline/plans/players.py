@@ -353,3 +353,25 @@ def player_form_trend(raw_events: DataFrame, raw_matches: DataFrame, n: int = 5)
     out = ranked.select("player_id", "i", "match_id", "match_date").join(window, ["player_id", "i"], "inner")
     return out.select(F.col("player_id").cast("int"), "match_id", "match_date", F.col("matches").cast("int"),
                       F.col("shots").cast("bigint"), F.col("goals").cast("bigint"), xg_total("xg").alias("xg"))
+
+
+def player_career_history(raw_events: DataFrame, raw_matches: DataFrame) -> DataFrame:
+    """Career totals of every player as they stood after each of their match days.
+
+    A row is valid from its date until the player's next one, which is excluded;
+    the current row has no end.  Events of matches without a match record have no
+    date and do not count.
+    """
+    dates = latest_matches(raw_matches).select("match_id", F.col("match_date").alias("valid_from"))
+    days = (player_match_totals(clean_events(raw_events)).join(dates, "match_id")
+            .groupBy("player_id", "valid_from")
+            .agg(F.count(F.lit(1)).alias("total_matches"), F.sum("shots").alias("total_shots"),
+                 F.sum("goals").alias("total_goals"), F.sum("xg").alias("total_xg")))
+    career = Window.partitionBy("player_id").orderBy("valid_from")
+    so_far = career.rowsBetween(Window.unboundedPreceding, 0)
+    valid_to = F.lead("valid_from").over(career)
+    return days.select(
+        F.col("player_id").cast("bigint"), "valid_from", valid_to.alias("valid_to"),
+        valid_to.isNull().alias("is_current"),
+        *[F.sum(c).over(so_far).alias(c) for c in ("total_matches", "total_shots", "total_goals")],
+        xg_total(F.sum("total_xg").over(so_far)).alias("total_xg"))

@@ -14,8 +14,11 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.plans import ingest, leagues, pitch, players, possessions, states, teams
+from touchline.functions.columns import final_outcome
+from touchline.plans import (ingest, keepers, leagues, pitch, players, possessions, standings, states, teams,
+                             threat)
 from touchline.plans import model as wm
+from touchline.plans.base import scored_matches
 from touchline.session import warehouse_root
 from touchline.sources.raw import read_raw_table
 from touchline.sources.sinks import replace_dataset, save_table, write_parquet
@@ -125,6 +128,18 @@ def extended_player_stats(spark: SparkSession, root: str) -> DataFrame:
                                          _t(spark, root, "raw_matches"))
 
 
+def player_career_history(spark: SparkSession, root: str) -> DataFrame:
+    """Career totals after each match day with validity dates, saved as
+    ``player_career_history``."""
+    return save_table(players.player_career_history(_t(spark, root, "raw_events"), _t(spark, root, "raw_matches")),
+                      "player_career_history")
+
+
+def goalkeeper_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Shots faced, saves, goals conceded, clean sheets and xG prevented per goalkeeper."""
+    return keepers.goalkeeper_stats(_t(spark, root, "raw_events"), _t(spark, root, "raw_lineups"))
+
+
 def player_form_trend(spark: SparkSession, root: str) -> DataFrame:
     """Each player's shots, goals and xG over every match and the four before it."""
     return players.player_form_trend(_t(spark, root, "raw_events"), _t(spark, root, "raw_matches"))
@@ -187,6 +202,11 @@ def xg_per_shot_by_volume_band(spark: SparkSession, root: str) -> DataFrame:
 
 # --------------------------------------------------------------------------- team reports
 
+def league_standings(spark: SparkSession, root: str) -> DataFrame:
+    """Final league table of every competition and season."""
+    return standings.league_standings(_t(spark, root, "raw_matches"))
+
+
 def form_table(spark: SparkSession, root: str) -> DataFrame:
     """All teams' form ordered by wins, then goals scored."""
     return teams.form_table(teams.team_form(_t(spark, root, "raw_matches")))
@@ -436,6 +456,11 @@ def pass_network_edges(spark: SparkSession, root: str) -> DataFrame:
     return pitch.pass_network_edges(_t(spark, root, "raw_events"))
 
 
+def expected_threat_grid(spark: SparkSession, root: str) -> DataFrame:
+    """Probability that possession in each pitch zone ends in a goal."""
+    return threat.expected_threat_grid(_t(spark, root, "raw_events"))
+
+
 def shot_map(spark: SparkSession, root: str) -> DataFrame:
     """Located shots with xG, goal flag and mirrored plot coordinates."""
     return pitch.shot_map(_t(spark, root, "raw_events"), _t(spark, root, "raw_matches"))
@@ -473,11 +498,17 @@ SPLIT_SEED = 42
 TEST_FRACTION = 0.2
 
 
+def _split(spark: SparkSession, root: str) -> DataFrame:
+    """The split side of every scored match."""
+    outcomes = scored_matches(_t(spark, root, "raw_matches")).select(
+        F.col("match_id").cast("bigint"), final_outcome("home_score", "away_score").alias("final_outcome"))
+    return wm.match_split(outcomes, TEST_FRACTION, SPLIT_SEED)
+
+
 def _labelled(spark: SparkSession, root: str) -> DataFrame:
     """Prepared match states with their split side."""
-    st = _states(spark, root)
-    split = wm.match_split(st, TEST_FRACTION, SPLIT_SEED).select("match_id", "split")
-    return wm.prepare_features(st).join(split, "match_id", "inner")
+    split = _split(spark, root).select("match_id", "split")
+    return wm.prepare_features(_states(spark, root)).join(split, "match_id", "inner")
 
 
 def _heldout_predictions(model: wm.WinModel, labelled: DataFrame) -> DataFrame:
@@ -514,9 +545,7 @@ def _prediction_columns(pred: DataFrame) -> DataFrame:
 
 def match_train_test_split(spark: SparkSession, root: str) -> DataFrame:
     """Reproducible 80/20 split of matches stratified by final outcome."""
-    st = _states(spark, root)
-    return wm.match_split(st, TEST_FRACTION, SPLIT_SEED).select(
-        F.col("match_id").cast("bigint"), "final_outcome", "split")
+    return _split(spark, root).select("match_id", "final_outcome", "split")
 
 
 def train_win_model(spark: SparkSession, root: str) -> DataFrame:
