@@ -38,7 +38,7 @@ def main(argv: list[str] | None = None) -> None:
     run.add_argument("--show", type=int, default=20, help="rows to print when not writing")
     lv = sub.add_parser("live", help="keep the live tables current from a landing folder")
     lv.add_argument("landing")
-    lv.add_argument("root", help="folder of the raw tables (for player career totals)")
+    lv.add_argument("root", help="folder of the raw tables (for history and the win model)")
     lv.add_argument("target", help="folder for the live tables and their checkpoints")
     lv.add_argument("--once", action="store_true", help="stop when the landing folder is consumed")
     args = parser.parse_args(argv)
@@ -56,8 +56,9 @@ def main(argv: list[str] | None = None) -> None:
             df.show(args.show, truncate=False)
         return
     from touchline.streaming import live, runner
-    career = queries.player_career_stats(spark, args.root)
-    handles = runner.run_live_pipeline(spark, args.landing, career, args.target, available_now=args.once)
+    history = runner.save_history(spark, args.root)
+    handles = runner.run_live_pipeline(spark, args.landing, history, queries.newest_model(spark, args.root),
+                                       args.target, available_now=args.once)
     for q in handles.values():
         live.run_to_end(q)
 

@@ -38,6 +38,13 @@ def global_running_sums(df: DataFrame, order: Sequence[Column], cols: Sequence[s
     return out.drop("_pid", *[f"_in_{c}" for c in cols], *[f"_o_{c}" for c in cols])
 
 
+def ordinals(df: DataFrame, order: Sequence[Column], name: str = "ordinal",
+             partitions: int | None = None) -> DataFrame:
+    """Add ``name``: the 1-based position of each row in ``order``, which must be total."""
+    numbered = global_running_sums(df.withColumn("_one", F.lit(1)), order, ["_one"], partitions)
+    return numbered.withColumn(name, F.col("cum__one").cast("long")).drop("_one", "cum__one")
+
+
 def ordinals_within(df: DataFrame, keys: Sequence[str], order: Sequence[Column], name: str = "ordinal",
                     partitions: int | None = None) -> DataFrame:
     """Add ``name``: the 1-based position of each row within its ``keys`` group

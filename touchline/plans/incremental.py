@@ -10,6 +10,7 @@ just those buckets with a dynamic partition overwrite.
 
 from __future__ import annotations
 
+import logging
 import time
 from dataclasses import dataclass
 
@@ -22,6 +23,8 @@ from touchline.plans.players import career_from_match_totals, player_match_total
 from touchline.session import checkpoint_root
 from touchline.sources.raw import read_if_exists
 
+log = logging.getLogger("touchline")
+
 BUCKETS = 64
 EVENT_KEY = ["match_id", "event_id"]
 
@@ -72,7 +75,9 @@ def upsert_events(spark: SparkSession, target: str, updates: DataFrame,
     total = valid.count()
     if touched:
         _replace_buckets(merged, target)
-    return MergeReport(inserted=total - hits, updated=hits, rejected=rejected)
+    report = MergeReport(inserted=total - hits, updated=hits, rejected=rejected)
+    log.info("merged events into %s: %s", target, report)
+    return report
 
 
 def read_events(spark: SparkSession, target: str) -> DataFrame:

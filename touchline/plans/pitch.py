@@ -11,12 +11,13 @@ candidate count stays bounded however many passes a team makes.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.functions.columns import PITCH_LENGTH, PITCH_WIDTH, hex_cell
 from touchline.plans.base import (GOAL, PASS, SHOT, XG_DECIMAL, clean_events, latest_matches,
                                   shot_flags, xg_total)
+from touchline.sources.sinks import stored
 
 
 def touch_heatmap(raw_events: DataFrame, nx: int = 15, ny: int = 15) -> DataFrame:
@@ -29,22 +30,21 @@ def touch_heatmap(raw_events: DataFrame, nx: int = 15, ny: int = 15) -> DataFram
                     F.col("touches").cast("bigint")))
 
 
-def network_passes(events: DataFrame, max_period: int = 2) -> DataFrame:
-    """Passes in regular time with a start x and an end x."""
-    return events.where((F.col("event_type") == PASS) & (F.col("period") <= max_period)
-                        & F.col("x").isNotNull() & F.col("pass_end_x").isNotNull()
-                        & F.col("player_id").isNotNull())
+def in_network(max_period: int = 2) -> Column:
+    """Whether an event is a player's pass in regular time with a start x and an end x."""
+    return ((F.col("event_type") == PASS) & (F.col("period") <= max_period)
+            & F.col("x").isNotNull() & F.col("pass_end_x").isNotNull() & F.col("player_id").isNotNull())
 
 
 def pass_network_nodes_from(events: DataFrame, min_passes: int = 10, max_period: int = 2) -> DataFrame:
     """Key passers per match and team with mean pass start and pass count."""
-    passes = network_passes(events, max_period)
-    nodes = passes.groupBy("match_id", "team_id", "player_id").agg(
-        F.count(F.lit(1)).alias("pass_count"), F.avg("x").alias("avg_x"), F.avg("y").alias("avg_y"))
-    nodes = nodes.where(F.col("pass_count") >= min_passes)
-    names = (events.where(F.col("player_id").isNotNull())
-             .groupBy("match_id", "player_id").agg(F.max("player_name").alias("player_name")))
-    return nodes.join(names, ["match_id", "player_id"], "left").select(
+    passed = in_network(max_period)
+    per = events.where(F.col("player_id").isNotNull()).groupBy("match_id", "team_id", "player_id").agg(
+        F.count_if(passed).alias("pass_count"), F.avg(F.when(passed, F.col("x"))).alias("avg_x"),
+        F.avg(F.when(passed, F.col("y"))).alias("avg_y"), F.max("player_name").alias("player_name"))
+    # The name comes from all of a player's events in the match, passes or not.
+    name = F.max("player_name").over(Window.partitionBy("match_id", "player_id"))
+    return per.withColumn("player_name", name).where(F.col("pass_count") >= min_passes).select(
         "match_id", F.col("team_id").cast("int"), F.col("player_id").cast("int"), "player_name",
         F.col("pass_count").cast("bigint"), F.col("avg_x").cast("double"), F.col("avg_y").cast("double"))
 
@@ -85,17 +85,15 @@ def infer_receivers(passes: DataFrame, nodes: DataFrame, radius: float = 15.0) -
 
 def pass_receivers(raw_events: DataFrame, min_passes: int = 10, radius: float = 15.0) -> DataFrame:
     """Inferred receiver of every key player's pass."""
-    ev = clean_events(raw_events)
-    nodes = pass_network_nodes_from(ev, min_passes)
-    return infer_receivers(network_passes(ev), nodes, radius)
+    nodes = stored(pass_network_nodes(raw_events, min_passes), "pass-nodes")
+    return infer_receivers(clean_events(raw_events, [PASS]).where(in_network()), nodes, radius)
 
 
 def pass_network_edges(raw_events: DataFrame, min_passes: int = 10, min_count: int = 3,
                        radius: float = 15.0) -> DataFrame:
     """Directed passer-to-receiver counts (``>= min_count``) with both node positions."""
-    ev = clean_events(raw_events)
-    nodes = pass_network_nodes_from(ev, min_passes)
-    rec = infer_receivers(network_passes(ev), nodes, radius)
+    nodes = stored(pass_network_nodes(raw_events, min_passes), "pass-nodes")
+    rec = infer_receivers(clean_events(raw_events, [PASS]).where(in_network()), nodes, radius)
     edges = (rec.groupBy("match_id", "team_id", "passer_id", "receiver_id")
              .agg(F.count(F.lit(1)).alias("passes")).where(F.col("passes") >= min_count))
     pos = nodes.select("match_id", "team_id", "player_id", "avg_x", "avg_y")

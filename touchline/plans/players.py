@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.functions.columns import last_token, ratio, round_half_away
+from touchline.operators.prefix import ordinals, ordinals_within
 from touchline.operators.ranking import top_k
 from touchline.operators.stats import distribution_summary, histogram
 from touchline.plans.base import (DRIBBLE, PASS, PRESSURE, clean_events, latest_matches, lineup_listings,
@@ -247,10 +248,10 @@ def scorer_consistency(matchups: DataFrame, k: int = 10) -> DataFrame:
 def favourite_opponents(matchups: DataFrame, focus: str) -> DataFrame:
     """The focus player's matchup rows, most goals first."""
     rows = matchups.where(cohort(focus) == "focus")
-    w = Window.orderBy(F.col("goals").desc(), F.col("opponent_team_id").asc(), F.col("player_id").asc())
-    # A focus player has one row per opponent: a bounded set.
-    return rows.select(F.row_number().over(w).cast("int").alias("rank"), "player_id",
-                       "opponent_team_id", "opponent_team_name", "goals", "shots", "xg_per_shot")
+    order = [F.col("goals").desc(), F.col("opponent_team_id").asc(), F.col("player_id").asc()]
+    return ordinals(rows, order, "rank").select(
+        F.col("rank").cast("int"), "player_id", "opponent_team_id", "opponent_team_name", "goals", "shots",
+        "xg_per_shot")
 
 
 def capped_matchup_top(matchups: DataFrame, focus: str, cap: int = 4, k: int = 20) -> DataFrame:
@@ -341,7 +342,6 @@ def player_form_trend(raw_events: DataFrame, raw_matches: DataFrame, n: int = 5)
     order, to show whose finishing is improving or fading.  Positions in a
     player's history come from a distributed ordinal, so a player with a very
     long career is spread over many tasks."""
-    from touchline.operators.prefix import ordinals_within
     mt = player_match_totals(clean_events(raw_events))
     dated = mt.join(latest_matches(raw_matches).select("match_id", "match_date"), "match_id", "inner")
     ranked = ordinals_within(dated, ["player_id"], [F.col("match_date").asc(), F.col("match_id").asc()], "i")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.functions.columns import points, result_code
-from touchline.operators.prefix import ordinals_within
+from touchline.operators.prefix import ordinals, ordinals_within
 from touchline.operators.ranking import first_k_per_key, ordered_string
 from touchline.plans.base import scored_matches
 
@@ -98,12 +98,10 @@ def team_form(raw_matches: DataFrame, n: int = 5) -> DataFrame:
 
 def form_table(form: DataFrame) -> DataFrame:
     """All teams ordered by wins, then goals scored (descending), then id."""
-    w = Window.orderBy(F.col("last5_wins").desc(), F.col("last5_goals_scored").desc(),
-                       F.col("team_id").asc())
-    # One row per team: a bounded set, numbered in one partition.
-    return form.select(F.row_number().over(w).cast("int").alias("position"), "team_id", "team_name",
-                       "last5_wins", "last5_draws", "last5_losses", "last5_goals_scored",
-                       "last5_goals_conceded", "form_string")
+    order = [F.col("last5_wins").desc(), F.col("last5_goals_scored").desc(), F.col("team_id").asc()]
+    return ordinals(form, order, "position").select(
+        F.col("position").cast("int"), "team_id", "team_name", "last5_wins", "last5_draws", "last5_losses",
+        "last5_goals_scored", "last5_goals_conceded", "form_string")
 
 
 def h2h_records(raw_matches: DataFrame, n: int = 5) -> DataFrame:

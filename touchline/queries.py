@@ -3,8 +3,9 @@
 ``team_leagues``, ``zone_files`` as ``{name}.parquet``) and returns a DataFrame.
 
 Jobs that publish a silver table write it as a named table and return the
-stored rows.  Reports recompute their inputs from the raw tables, so every job
-can run on its own, in any order.
+stored rows.  Reports build their inputs from the raw tables, so every job can run
+on its own, in any order; inputs that a report uses several times are written once
+to the shared work folder.
 """
 
 from __future__ import annotations
@@ -21,7 +22,8 @@ from touchline.plans import model as wm
 from touchline.plans.base import scored_matches
 from touchline.session import warehouse_root
 from touchline.sources.raw import read_raw_table
-from touchline.sources.sinks import replace_dataset, save_table, write_parquet
+from touchline.sources.sinks import replace_dataset, save_table, stored, write_parquet
+from touchline.streaming import health
 
 log = logging.getLogger("touchline")
 
@@ -69,11 +71,12 @@ def _pvt(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _matchups(spark: SparkSession, root: str) -> DataFrame:
-    return players.matchup_metrics(_pvt(spark, root))
+    """Matchup rows, written once: most reports use them several times."""
+    return stored(players.matchup_metrics(_pvt(spark, root)), "matchups")
 
 
 def _h2h(spark: SparkSession, root: str) -> DataFrame:
-    return teams.h2h_records(_t(spark, root, "raw_matches"))
+    return stored(teams.h2h_records(_t(spark, root, "raw_matches")), "head-to-head")
 
 
 def _focus(matchups: DataFrame) -> str:
@@ -108,7 +111,7 @@ def finishing_metrics(spark: SparkSession, root: str) -> DataFrame:
 
 def finishing_extremes(spark: SparkSession, root: str) -> DataFrame:
     """The 10 best and 10 worst finishers by goals minus xG."""
-    return players.finishing_extremes(players.finishing_metrics(_career(spark, root)), 10)
+    return players.finishing_extremes(stored(players.finishing_metrics(_career(spark, root)), "finishing"), 10)
 
 
 def clinical_finishers(spark: SparkSession, root: str) -> DataFrame:
@@ -118,7 +121,7 @@ def clinical_finishers(spark: SparkSession, root: str) -> DataFrame:
 
 def efficiency_leaderboards(spark: SparkSession, root: str) -> DataFrame:
     """Goals, conversion and xG over-performance leaderboards."""
-    return players.efficiency_leaderboards(_career(spark, root), 20)
+    return players.efficiency_leaderboards(stored(_career(spark, root), "career"), 20)
 
 
 def extended_player_stats(spark: SparkSession, root: str) -> DataFrame:
@@ -149,7 +152,7 @@ def player_form_trend(spark: SparkSession, root: str) -> DataFrame:
 
 def matchup_metrics(spark: SparkSession, root: str) -> DataFrame:
     """Player-versus-opponent rows with 20+ shots and 3+ appearances, with rates."""
-    return _matchups(spark, root)
+    return players.matchup_metrics(_pvt(spark, root))
 
 
 def player_opponent_matrix(spark: SparkSession, root: str) -> DataFrame:
@@ -192,7 +195,7 @@ def matchup_standouts(spark: SparkSession, root: str) -> DataFrame:
 
 def top_matchups(spark: SparkSession, root: str) -> DataFrame:
     """Most goals against one opponent at three appearance thresholds."""
-    return players.top_matchups(_pvt(spark, root))
+    return players.top_matchups(stored(_pvt(spark, root), "player-vs-team"))
 
 
 def xg_per_shot_by_volume_band(spark: SparkSession, root: str) -> DataFrame:
@@ -326,11 +329,11 @@ def bronze_dir(spark: SparkSession) -> str:
 def ingest_matches_bronze(spark: SparkSession, root: str) -> DataFrame:
     """Land every raw match record as the bronze match dataset (replaced,
     schema included), read it back and report rows and distinct matches."""
-    stored = replace_dataset(ingest.ingest_matches(_t(spark, root, "raw_matches")),
+    landed = replace_dataset(ingest.ingest_matches(_t(spark, root, "raw_matches")),
                              f"{bronze_dir(spark)}/matches")
-    report = stored.agg({"*": "count", "match_id": "approx_count_distinct"}).first()
-    log.info("bronze matches: %s rows, about %s distinct matches", report[0], report[1])
-    return stored
+    report = landed.agg(F.count(F.lit(1)), F.count_distinct("match_id")).first()
+    log.info("bronze matches: %s rows, %s distinct matches", report[0], report[1])
+    return landed
 
 
 def ingest_events_bronze(spark: SparkSession, root: str) -> DataFrame:
@@ -340,10 +343,10 @@ def ingest_events_bronze(spark: SparkSession, root: str) -> DataFrame:
     out = bronze_dir(spark)
     write_parquet(ingest.corrupt_files(raw), f"{out}/events_quarantine")
     write_parquet(ingest.ingest_events(raw), f"{out}/events")
-    stored = spark.read.parquet(f"{out}/events")
-    top = ingest.event_type_counts(stored).collect()
+    saved = spark.read.parquet(f"{out}/events")
+    top = ingest.event_type_counts(saved).collect()
     log.info("bronze events: top types %s", [(r["event_type_name"], r["count"]) for r in top])
-    return stored
+    return saved
 
 
 def ingest_lineups_bronze(spark: SparkSession, root: str) -> DataFrame:
@@ -351,12 +354,12 @@ def ingest_lineups_bronze(spark: SparkSession, root: str) -> DataFrame:
     with cards and the top countries."""
     out = f"{bronze_dir(spark)}/lineups"
     write_parquet(ingest.ingest_lineups(_t(spark, root, "raw_lineups")), out)
-    stored = spark.read.parquet(out)
-    carded = ingest.players_with_cards(stored).count()
-    top = ingest.lineup_nationality_counts(stored).collect()
+    saved = spark.read.parquet(out)
+    carded = ingest.players_with_cards(saved).count()
+    top = ingest.lineup_nationality_counts(saved).collect()
     log.info("bronze lineups: %s carded players, top countries %s", carded,
              [(r["country_name"], r["count"]) for r in top])
-    return stored
+    return saved
 
 
 def bronze_table_schemas(spark: SparkSession, root: str) -> DataFrame:
@@ -417,11 +420,11 @@ def quarantine_bad_events(spark: SparkSession, root: str) -> DataFrame:
     raw = _t(spark, root, "raw_events")
     out = f"{bronze_dir(spark)}/validation"
     write_parquet(ingest.quarantine_bad_events(raw), f"{out}/quarantine")
-    stored = spark.read.parquet(f"{out}/quarantine")
-    rates = ingest.quarantine_pass_rates(raw, stored).collect()
+    saved = spark.read.parquet(f"{out}/quarantine")
+    rates = ingest.quarantine_pass_rates(raw, saved).collect()
     log.info("event validation pass rates: %s", {r["rule"]: round(r["pass_rate"], 4) for r in rates})
-    write_parquet(ingest.ingest_events(ingest.passing_events(raw, stored)), f"{out}/clean_events")
-    return stored
+    write_parquet(ingest.ingest_events(ingest.passing_events(raw, saved)), f"{out}/clean_events")
+    return saved
 
 
 def shot_xg_quantiles_approx(spark: SparkSession, root: str) -> DataFrame:
@@ -492,6 +495,13 @@ def player_match_summary(spark: SparkSession, root: str) -> DataFrame:
     return pitch.player_match_summary(_t(spark, root, "raw_events"))
 
 
+# --------------------------------------------------------------------------- live feed
+
+def live_feed_health(spark: SparkSession, root: str) -> DataFrame:
+    """Per match of the live feed: re-sent and late records, delays and valid share."""
+    return health.feed_health(_t(spark, root, "live_events"))
+
+
 # --------------------------------------------------------------------------- win model
 
 SPLIT_SEED = 42
