@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.functions.columns import final_outcome
-from touchline.plans import (ingest, keepers, leagues, pitch, players, possessions, standings, states, teams,
+from touchline.plans import (ingest, keepers, leagues, pitch, players, possessions, scouting, standings, states, teams,
                              threat)
 from touchline.plans import model as wm
 from touchline.plans.base import scored_matches
@@ -148,6 +148,11 @@ def player_form_trend(spark: SparkSession, root: str) -> DataFrame:
     return players.player_form_trend(_t(spark, root, "raw_events"), _t(spark, root, "raw_matches"))
 
 
+def similar_players(spark: SparkSession, root: str) -> DataFrame:
+    """For every player, the ten who shoot and pass from the most similar places."""
+    return scouting.similar_players(_t(spark, root, "raw_events"))
+
+
 # --------------------------------------------------------------------------- matchup reports
 
 def matchup_metrics(spark: SparkSession, root: str) -> DataFrame:
