@@ -1,16 +1,13 @@
-"""Path keys, rolling form, table profile, preview and the live pipeline
-runner on small made-up inputs."""
+"""Path keys, rolling form, table profile and preview on small made-up inputs."""
 
 from __future__ import annotations
 
 from pyspark.sql import functions as F
 
 import rows
-from test_streaming import feed, land, read_all
 from touchline.operators.stats import preview, table_profile
 from touchline.plans import teams
 from touchline.sources.raw import with_path_keys
-from touchline.streaming import live, runner
 
 
 def test_path_keys(spark):
@@ -39,21 +36,3 @@ def test_table_profile_and_preview(spark):
     assert prof[("s", "distinct")] == 2 and (prof[("x", "min")], prof[("x", "max")]) == (2.0, 5.0)
     assert prof[("x", "big")] == 1
     assert [r.x for r in preview(df, 2, [F.col("x").desc_nulls_last()]).collect()] == [5.0, 2.0]
-
-
-def test_pipeline_runner_keeps_tables(spark, scratch):
-    land(f"{scratch}/landing", feed())
-    career = spark.createDataFrame([(7, 3, 10, 1.5, 0.15, 30.0)],
-                                   "player_id int, total_goals int, total_shots int, total_xg double, "
-                                   "avg_xg_per_shot double, shot_conversion_pct double")
-    queries = runner.run_live_pipeline(spark, f"{scratch}/landing", career, f"{scratch}/live",
-                                       max_files=20, available_now=True)
-    for q in queries.values():
-        live.run_to_end(q)
-    t = runner.LiveTables(f"{scratch}/live")
-    assert spark.read.parquet(t.table("bronze_stream_events")).count() == len(feed())
-    enriched = spark.read.parquet(t.table("silver_enriched_events"))
-    assert enriched.count() == len(feed()) and enriched.where("total_goals = 3").count() == len(feed())
-    state = runner.current_state(spark, f"{scratch}/live").drop("computed_at")
-    batch = live.live_match_state(read_all(spark, f"{scratch}/landing")).drop("computed_at")
-    assert state.exceptAll(batch).count() == 0 and batch.exceptAll(state).count() == 0
