@@ -30,12 +30,32 @@ def test_language_uses_text_and_then_metadata(spark, make_docs):
     assert language.identify_languages(docs.where("doc_id < 0"), model, F.col("lang")).count() == 0
 
 
+def test_rare_languages_are_known_in_large_corpora(spark, make_docs):
+    rng = random.Random(3)
+    codes = ["en"] * 400 + ["de"] * 400 + ["fil"] * 3 + ["deu", "und"]
+    # A made-up vocabulary stands for the rare language.
+    words = WORDS | {"fil": "ang mga hindi kanyang ngunit siya nito kung saan", "deu": WORDS["de"], "und": WORDS["en"]}
+    texts = [" ".join(rng.choice(words[c].split()) for _ in range(30)) for c in codes]
+    docs = make_docs(texts, lang=codes)
+    model = language.fit_languages(docs, rows=20)
+    assert model.languages == ("de", "en", "fil", language.UNKNOWN)
+    found = language.identify_languages(docs, model, F.col("lang")).where(language.in_known_language())
+    assert [r.language for r in found.orderBy("doc_id").collect()] == [*codes[:-2], "de", "en"]
+
+
+def test_languages_with_only_long_texts_are_known(make_docs):
+    docs = make_docs(["der und nicht " * 20, "the and that " * 20], lang=["de", "en"])
+    assert language.fit_languages(docs, max_chars=100).languages == ("de", "en", language.UNKNOWN)
+
+
 def test_page_parts(spark):
     html = '<!DOCTYPE html><HTML class="x" lang="de-AT"><script>var t="</p>";</script><p>Guten <b>Tag</b></p></html>'
     row = language.page_parts(spark.createDataFrame(
         [("https://m.site.example.org:80/a?b#c", html), (None, None)], "url string, html string")).collect()
     assert (row[0].host, row[0].suffix, row[0].declared) == ("m.site.example.org", "org", "de")
     assert row[0].text.split() == ["Guten", "Tag"] and row[1].host is None
+    page = spark.createDataFrame([("http://a.example/", "<html lang='fil'>")], "url string, html string")
+    assert language.page_parts(page).first().declared == "fil"
 
 
 def test_boilerplate_is_relative_to_the_site(spark, make_docs):

@@ -9,6 +9,7 @@ smoothed towards that of the whole corpus.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,12 +18,33 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructField
 
-from touchline.llm.text import LOWER, Block, annotate, mix, per_document, stored
+from touchline.llm.text import LOWER, Block, annotate, blocks, mix, per_document, stored
 
 
 # Text whose trigrams fit no known language better than chance.
 UNKNOWN = "und"
 
+# Codes for undetermined, several, uncoded and no languages.
+NO_LANGUAGE = (UNKNOWN, "mul", "mis", "zxx")
+
+# Three-letter codes of languages that also have a two-letter one, so that both name one language.
+SHORT_CODES = dict(pair.split(":") for pair in """
+aar:aa abk:ab afr:af aka:ak alb:sq amh:am ara:ar arg:an arm:hy asm:as ava:av ave:ae aym:ay aze:az bak:ba
+bam:bm baq:eu bel:be ben:bn bih:bh bis:bi bod:bo bos:bs bre:br bul:bg bur:my cat:ca ces:cs cha:ch che:ce
+chi:zh chu:cu chv:cv cor:kw cos:co cre:cr cym:cy cze:cs dan:da deu:de div:dv dut:nl dzo:dz ell:el eng:en
+epo:eo est:et eus:eu ewe:ee fao:fo fas:fa fij:fj fin:fi fra:fr fre:fr fry:fy ful:ff geo:ka ger:de gla:gd
+gle:ga glg:gl glv:gv gre:el grn:gn guj:gu hat:ht hau:ha heb:he her:hz hin:hi hmo:ho hrv:hr hun:hu hye:hy
+ibo:ig ice:is ido:io iii:ii iku:iu ile:ie ina:ia ind:id ipk:ik isl:is ita:it jav:jv jpn:ja kal:kl kan:kn
+kas:ks kat:ka kau:kr kaz:kk khm:km kik:ki kin:rw kir:ky kom:kv kon:kg kor:ko kua:kj kur:ku lao:lo lat:la
+lav:lv lim:li lin:ln lit:lt ltz:lb lub:lu lug:lg mac:mk mah:mh mal:ml mao:mi mar:mr may:ms mkd:mk mlg:mg
+mlt:mt mon:mn mri:mi msa:ms mya:my nau:na nav:nv nbl:nr nde:nd ndo:ng nep:ne nld:nl nno:nn nob:nb nor:no
+nya:ny oci:oc oji:oj ori:or orm:om oss:os pan:pa per:fa pli:pi pol:pl por:pt pus:ps que:qu roh:rm ron:ro
+rum:ro run:rn rus:ru sag:sg san:sa sin:si slk:sk slo:sk slv:sl sme:se smo:sm sna:sn snd:sd som:so sot:st
+spa:es sqi:sq srd:sc srp:sr ssw:ss sun:su swa:sw swe:sv tah:ty tam:ta tat:tt tel:te tgk:tg tgl:tl tha:th
+tib:bo tir:ti ton:to tsn:tn tso:ts tuk:tk tur:tr twi:tw uig:ug ukr:uk urd:ur uzb:uz ven:ve vie:vi vol:vo
+wel:cy wln:wa wol:wo xho:xh yid:yi yor:yo zha:za zho:zh zul:zu
+""".split())
+
 
 @dataclass(frozen=True)
 class LanguageModel:
@@ -54,21 +76,37 @@ def _trigrams(block: Block, buckets: int) -> tuple[np.ndarray, np.ndarray]:
 
 def fit_languages(docs: DataFrame, declared: str = "lang", text: str = "text", rows: int = 4000,
                   max_chars: int = 20_000, buckets: int = 1 << 15) -> LanguageModel:
-    """Learn trigram frequencies from up to ``rows`` texts of at most ``max_chars``
-    characters with a declared language (the hash order of the texts decides)."""
-    usable = docs.select(_code(declared).alias("code"), F.col(text).cast("string").alias("text")).where(
-        "code IS NOT NULL AND length(text) BETWEEN 20 AND " + str(max_chars))
+    """Learn the trigram frequencies of every language that a text of 20 characters
+    or more declares, however rare it is.
+
+    All distinct texts of a language are used, or about ``rows`` of them where it
+    has more (those with the lowest hashes), each up to ``max_chars`` characters.
+    """
+    usable = docs.select(_code(declared).alias("code"), F.substring(F.col(f"`{text}`").cast("string"), 1, max_chars)
+                         .alias("text")).where("code IS NOT NULL AND length(text) >= 20")
     usable = usable.withColumn("h", F.xxhash64("text"))
-    # Find the bound on the hashes alone, so that only the sample's texts travel.
-    last = usable.select("h").distinct().orderBy("h").limit(rows).agg(F.max("h")).first()[0]
-    sample = usable.where(F.col("h") <= F.lit(last)).dropDuplicates(["h", "code"]).orderBy("h", "code").collect()
-    languages = tuple(sorted({r["code"] for r in sample}))
+    # Count on the hashes alone, so that only the sample's texts travel.
+    sizes = usable.select("code", "h").distinct().groupBy("code").agg(F.count(F.lit(1)).alias("n"))
+    # One row per language: a bounded side.
+    sample = usable.join(F.broadcast(sizes), "code").where(F.col("h") / F.lit(2.0**64) + 0.5 <= rows / F.col("n"))
+    found = sample.dropDuplicates(["h", "code"]).select("code", "text").mapInArrow(
+        lambda b: _histogram(b, buckets), "code string, bucket int, n long").groupBy("code", "bucket").agg(
+        F.sum("n").alias("n")).toArrow()
+    languages, at = np.unique(np.array(found["code"].to_pylist(), str), return_inverse=True)
     counts = np.full((buckets, len(languages) + 1), 0.5)
-    for k, code in enumerate(languages):
-        texts = [r["text"].encode() for r in sample if r["code"] == code]
-        block = Block(np.frombuffer(b"".join(texts), np.uint8), np.cumsum([0, *map(len, texts)]))
-        counts[:, k] += np.bincount(_trigrams(block, buckets)[0], minlength=buckets)
-    return LanguageModel((*languages, UNKNOWN), np.log(counts / counts.sum(0)))
+    counts[found["bucket"].to_numpy(), at] += found["n"].to_numpy()
+    return LanguageModel((*languages.tolist(), UNKNOWN), np.log(counts / counts.sum(0)))
+
+
+def _histogram(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
+    """Number of trigrams by language and bucket, for each block of texts."""
+    for batch in batches:
+        for row, block in blocks(batch.column(1)):
+            codes = batch.column(0).slice(row, block.size).dictionary_encode()
+            bucket, doc = _trigrams(block, buckets)
+            cell, n = np.unique(codes.indices.to_numpy()[doc].astype(np.int64) * buckets + bucket, return_counts=True)
+            yield pa.RecordBatch.from_arrays([codes.dictionary.take(pa.array(cell // buckets)), pa.array(
+                (cell % buckets).astype(np.int32)), pa.array(n)], names=["code", "bucket", "n"])
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, declared: Column | None = None,
@@ -140,13 +178,14 @@ def page_parts(pages: DataFrame) -> DataFrame:
     some = lambda c: F.when(c != "", c)
     return pages.withColumns({
         "text": text, "host": some(host), "suffix": some(F.regexp_extract(host, r"\.([^.]+)$", 1)),
-        "declared": some(F.lower(F.regexp_extract("html", r"(?i)<html\b[^>]*\blang\s*=\s*[\"']?([a-z]{2})", 1)))})
+        "declared": some(F.lower(F.regexp_extract("html", r"(?i)<html\b[^>]*\blang\s*=\s*[\"']?([a-z]{2,3})(?![a-z])", 1)))})
 
 
 def _code(column: str) -> Column:
-    """Two-letter language code, NULL if there is none."""
-    code = F.lower(F.regexp_extract(F.col(f"`{column}`").cast("string"), r"^\s*([A-Za-z]{2})(?![A-Za-z])", 1))
-    return F.when(code != "", code)
+    """Language code of two letters, or of three where there is no shorter one; NULL if none is given."""
+    code = F.lower(F.regexp_extract(F.col(f"`{column}`").cast("string"), r"^\s*([A-Za-z]{2,3})(?![A-Za-z])", 1))
+    short = F.create_map(*[F.lit(c) for pair in SHORT_CODES.items() for c in pair])
+    return F.when(~code.isin("", *NO_LANGUAGE), F.coalesce(F.try_element_at(short, code), code))
 
 
 def _domain(host: Column) -> Column:
