@@ -33,6 +33,15 @@ def test_counts_and_base_score_equal_brute_force(spark, make_docs, babble):
         assert all(r.score < 0 for r in rows)
 
 
+def test_scores_do_not_depend_on_blocks(spark, make_docs, babble):
+    # One half repeats a phrase, the other does not: any part of the blocks would give other weights.
+    phrase = babble(40, 500)
+    docs = make_docs([phrase if i < 30 else babble(40, 500) for i in range(60)])
+    whole, cut = ({r.doc_id: r.score for r in score_documents(docs, F.lit(True), block_bytes=size).collect()}
+                  for size in (16 << 20, 300))
+    assert whole.keys() == cut.keys() and all(math.isclose(whole[i], cut[i], rel_tol=1e-9) for i in whole)
+
+
 def test_nothing_to_learn_from(spark, make_docs):
     row = score_documents(make_docs(["a b"]), F.lit(False)).first()
     assert (row.n_tokens, row.n_known, row.train_tokens) == (3, 0, 0) and row.score <= 0

@@ -41,15 +41,14 @@ class Tokens(NamedTuple):
 
 
 def score_documents(docs: DataFrame, learn: Column, text: str = "text", doc_id: str = "doc_id",
-                    block_bytes: int = 10 << 20, fit_blocks: int = 10) -> DataFrame:
+                    block_bytes: int = 10 << 20) -> DataFrame:
     """(doc_id, n_tokens, n_known, train_tokens, base_score, score) for every row.
 
-    Counts come from all documents where ``learn`` holds.  ``score`` is the model's
-    log10 probability of the text and ``base_score`` that of single words with
-    add-one smoothing.  Tokens are white-space separated words with A-Z in lower
-    case, and an end token; NULL and empty texts are an end token alone.  Only the
-    mixture weights, three for each level of context frequency, are learned on a
-    part of the corpus: up to ``fit_blocks`` blocks of ``block_bytes`` of text.
+    Counts and mixture weights come from all documents where ``learn`` holds.
+    ``score`` is the model's log10 probability of the text and ``base_score`` that
+    of single words with add-one smoothing.  Tokens are white-space separated words
+    with A-Z in lower case, and an end token; NULL and empty texts are an end token
+    alone.
     """
     id_type = docs.schema[doc_id].dataType.simpleString()
     named = docs.select(F.col(f"`{doc_id}`").alias("doc_id"), F.coalesce(learn, F.lit(False)).alias("learn"),
@@ -65,14 +64,15 @@ def score_documents(docs: DataFrame, learn: Column, text: str = "text", doc_id:
     v = counts.agg(F.sum("known")).first()[0] or 0
     answers = counts.select("part", "block", "counts").groupBy("block")
 
-    some = stored(corpus.orderBy("block").select("block").limit(fit_blocks), "fit-blocks")
-    chosen = corpus.join(F.broadcast(some), "block", "left_semi")
-    cells = chosen.groupBy("block").cogroup(counts.join(F.broadcast(some), "block", "left_semi").select(
-        "part", "block", "counts").groupBy("block")).applyInArrow(lambda a, b: _cells(a, b, n), "cell long, n long")
+    # Texts and counts meet once, for the weights and for the scores.
+    counted = stored(corpus.groupBy("block").cogroup(answers).applyInArrow(
+        lambda a, b: _counted(a, b, n), f"ids array<{id_type}>, offsets binary, data binary, "
+        "counts array<binary>, cell array<long>, n array<long>"), "counted-blocks")
     # The number of cells is bounded by the levels and the steps.
-    weights = _mixture(cells.groupBy("cell").agg(F.sum("n").alias("n")).collect(), v)
-    return corpus.groupBy("block").cogroup(answers).applyInArrow(
-        lambda a, b: _scores(a, b, n, v, weights), f"doc_id {id_type}, n_tokens long, n_known long, "
+    cells = counted.select(F.inline(F.arrays_zip("cell", "n"))).groupBy("cell").agg(F.sum("n").alias("n"))
+    weights = _mixture(sorted(cells.collect()), v)
+    return counted.select("ids", "offsets", "data", "counts").mapInArrow(
+        lambda b: _scores(b, n, v, weights), f"doc_id {id_type}, n_tokens long, n_known long, "
         "train_tokens long, base_score double, score double")
 
 
@@ -187,24 +187,29 @@ def _totals(table: pa.Table) -> pa.Table:
                      "counts": pa.array(counts, pa.binary())})
 
 
-def _counted(left: pa.Table, right: pa.Table) -> tuple[dict, Tokens, np.ndarray]:
-    row = {k: v[0] for k, v in left.select(["ids", "learn", "offsets", "data"]).to_pydict().items()}
-    answers = sorted(zip(right["part"].to_pylist(), right["counts"].to_pylist()))
-    counts = np.concatenate([_from_typed(c) for _, c in answers]).astype(np.int64)
-    return row, _tokens(_read(row["offsets"], row["data"])), counts
+def _counted(left: pa.Table, right: pa.Table, n: int) -> pa.Table:
+    """The block with the corpus counts of its keys, and its cells."""
+    answers = [c for _, c in sorted(zip(right["part"].to_pylist(), right["counts"].to_pylist()))]
+    learn = left["learn"].combine_chunks().flatten().to_numpy(zero_copy_only=False)
+    t = _tokens(_read(left["offsets"][0].as_py(), left["data"][0].as_py()))
+    cells = [pa.array([c], pa.list_(pa.int64())) for c in _cells(t, learn, _joined(answers), n)]
+    return pa.table([*[left[c] for c in ("ids", "offsets", "data")], pa.array([answers], pa.list_(pa.binary())), *cells],
+                    names=["ids", "offsets", "data", "counts", "cell", "n"])
 
 
-def _cells(left: pa.Table, right: pa.Table, n: int) -> pa.Table:
+def _joined(answers: list[bytes]) -> np.ndarray:
+    return np.concatenate([_from_typed(c) for c in answers]).astype(np.int64)
+
+
+def _cells(t: Tokens, learn: np.ndarray, count: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
     """Histogram of (context level, pair estimate, word estimate) over the tokens
     that were counted, each without itself."""
-    row, t, count = _counted(left, right)
-    use = np.array(row["learn"], bool)[t.doc]
+    use = learn[t.doc]
     context, pair, word = (count[x[use]] - 1 for x in (t.context, t.pair, t.word))
     level = _level(context)
     grid = lambda p: np.where(p > 0, np.round(-np.log10(np.maximum(p, 1e-18)) * STEPS), 999).astype(np.int64)
     code = (level * 1000 + grid(pair / np.maximum(context, 1))) * 1000 + grid(word / max(n - 1, 1))
-    cell, size = np.unique(code, return_counts=True)
-    return pa.table({"cell": cell, "n": size})
+    return np.unique(code, return_counts=True)
 
 
 def _level(context: np.ndarray) -> np.ndarray:
@@ -232,17 +237,24 @@ def _mixture(cells: list, v: int, rounds: int = 60) -> np.ndarray:
     return weights
 
 
-def _scores(left: pa.Table, right: pa.Table, n: int, v: int, weights: np.ndarray) -> pa.Table:
-    row, t, count = _counted(left, right)
+def _scores(batches: Iterator[pa.RecordBatch], n: int, v: int, weights: np.ndarray) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for i in range(batch.num_rows):
+            ids, offsets, data, counts = (batch.column(c).slice(i, 1) for c in range(4))
+            t = _tokens(_read(offsets[0].as_py(), data[0].as_py()))
+            yield _scored(ids.flatten(), t, _joined(counts[0].as_py()), n, v, weights)
+
+
+def _scored(ids: pa.Array, t: Tokens, count: np.ndarray, n: int, v: int, weights: np.ndarray) -> pa.RecordBatch:
     context, pair, word = count[t.context], count[t.pair], count[t.word]
     w = weights[_level(context)]
     p = w[:, 0] * pair / np.maximum(context, 1) + w[:, 1] * word / max(n, 1) + w[:, 2] / (v + 1)
     # Without a known context, the share of pairs goes to the single words.
     p += np.where(context == 0, w[:, 0] * (word + 1) / (n + v + 1), 0)
-    docs = len(row["ids"])
+    docs = len(ids)
     tokens = np.bincount(t.doc, minlength=docs)
-    return pa.table({
-        "doc_id": pa.array(row["ids"], left.schema.field("ids").type.value_type), "n_tokens": tokens,
+    return pa.RecordBatch.from_pydict({
+        "doc_id": ids, "n_tokens": tokens,
         "n_known": np.bincount(t.doc[word > 0], minlength=docs), "train_tokens": np.full(docs, n, np.int64),
         "base_score": per_document(np.log10((word + 1) / (n + v + 1)), t.doc, docs),
         "score": per_document(np.log10(p), t.doc, docs)})
