@@ -41,3 +41,12 @@ def test_similar_players_equal_all_pairs(spark, block):
         for rank, (other, similarity) in mine.items():
             assert similarity == pytest.approx(want[rank - 1]) == pytest.approx(cosine(v, vectors[other]))
     assert 16 not in got
+
+
+@pytest.mark.parametrize("block", [7, 100])
+def test_equally_similar_players_are_taken_by_id(spark, block):
+    # All of them passed from one zone only.
+    table = [rows.event(1, f"{p}", 5, 1, p, "Pass", loc=(10.0, 10.0)) for p in range(1, 41)]
+    got = similar_players(rows.events(spark, table), k=3, block=block).collect()
+    assert sorted((r.player_id, r.rank, r.similar_player_id) for r in got) == [
+        (p, i + 1, o) for p in range(1, 41) for i, o in enumerate([o for o in range(1, 5) if o != p][:3])]

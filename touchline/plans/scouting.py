@@ -36,8 +36,8 @@ def _profiles(counts: pd.Series) -> np.ndarray:
 
 
 def similar_players(raw_events: DataFrame, k: int = 10, block: int = 2000) -> DataFrame:
-    """For every player, the ``k`` others with the most similar profile by cosine; players
-    with nothing in common are left out.
+    """For every player, the ``k`` others with the most similar profile by cosine (to 12
+    decimals, lowest ids first among equals); players with nothing in common are left out.
 
     Profiles are compared exactly, block against block of about ``block`` players.  A
     task holds two blocks and returns at most ``k`` rows per player, so only the small
@@ -46,12 +46,14 @@ def similar_players(raw_events: DataFrame, k: int = 10, block: int = 2000) -> Da
     def nearest(players: pd.DataFrame, others: pd.DataFrame) -> pd.DataFrame:
         if players.empty or others.empty:
             return pd.DataFrame({"player_id": [], "similar_player_id": [], "similarity": []})
-        cosine = _profiles(players["counts"]) @ _profiles(others["counts"]).T
+        others = others.sort_values("player_id")
+        # Rounded, since the last digits depend on the shape of the blocks.
+        cosine = np.round(_profiles(players["counts"]) @ _profiles(others["counts"]).T, 12)
         ids, other_ids = players["player_id"].to_numpy(), others["player_id"].to_numpy()
         cosine[ids[:, None] == other_ids[None, :]] = 0
-        best = np.argsort(-cosine, axis=1)[:, :k]
+        best = np.argsort(-cosine, axis=1, kind="stable")[:, :k]
         found = pd.DataFrame({"player_id": np.repeat(ids, best.shape[1]), "similar_player_id": other_ids[best].ravel(),
-                              "similarity": np.minimum(np.take_along_axis(cosine, best, axis=1), 1).ravel()})
+                              "similarity": np.take_along_axis(cosine, best, axis=1).ravel()})
         return found[found["similarity"] > 0]
 
     profiles = stored(player_zone_counts(raw_events), "player-zones")
