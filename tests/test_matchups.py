@@ -46,6 +46,18 @@ def test_opponent_matrix(matchups):
         assert r.goals == want.get((r.player_id, r.opponent_team_id), 0)
 
 
+def test_opponent_matrix_caps_the_focus_player_in_the_ranking_only(spark):
+    # Made-up players: Ada scores 2 against each of five teams, Bea 7 and Cleo 1 against one.
+    table = spark.createDataFrame([(1, "Ada", t, 2) for t in range(1, 6)] + [(2, "Bea", 1, 7), (3, "Cleo", 1, 1)],
+                                  "player_id long, player_name string, opponent_team_id long, goals long")
+    goals = lambda **kw: {(r.player_id, r.opponent_team_id): r.goals
+                          for r in players.player_opponent_matrix(table, **kw).collect()}
+    assert {p for p, _ in goals(players=1)} == {1}
+    assert {p for p, _ in goals(players=1, focus="Ada")} == {2}
+    both = goals(players=2, focus="Ada")
+    assert sum(n for (p, _), n in both.items() if p == 1) == 10 and len(both) == 10
+
+
 def test_shot_breakdown_and_consistency(matchups):
     m, pdf = matchups
     got = players.opponent_shot_breakdown(m).toPandas().sort_values("rank")

@@ -183,11 +183,19 @@ def matchup_metrics(pvt: DataFrame, min_shots: int = 20, min_apps: int = 3) -> D
         ratio("goals", "total_appearances").alias("goals_per_match"))
 
 
-def player_opponent_matrix(matchups: DataFrame, players: int = 10, opponents: int = 10) -> DataFrame:
+def player_opponent_matrix(matchups: DataFrame, players: int = 10, opponents: int = 10,
+                           focus: str | None = None, cap: int = 3) -> DataFrame:
     """Summed goals of the top scorers against the most scored-against
-    opponents, in long form with 0 for pairs without a row."""
+    opponents, in long form with 0 for pairs without a row.  With ``focus``, only
+    the ``cap`` best rows of that player count for the ranking of the scorers."""
     pair = matchups.groupBy("player_id", "opponent_team_id").agg(F.sum("goals").alias("goals"))
-    top_p = top_k(pair.groupBy("player_id").agg(F.sum("goals").alias("g")),
+    ranked = pair
+    if focus is not None:
+        is_focus = cohort(focus) == "focus"
+        order = [F.col("goals").desc(), F.col("player_id").asc(), F.col("opponent_team_id").asc()]
+        ranked = (top_k(matchups.where(is_focus), order, cap).select("player_id", "goals")
+                  .unionByName(matchups.where(~is_focus).select("player_id", "goals")))
+    top_p = top_k(ranked.groupBy("player_id").agg(F.sum("goals").alias("g")),
                   [F.col("g").desc(), F.col("player_id").asc()], players).select("player_id")
     top_o = top_k(pair.groupBy("opponent_team_id").agg(F.sum("goals").alias("g")),
                   [F.col("g").desc(), F.col("opponent_team_id").asc()], opponents).select("opponent_team_id")

@@ -160,9 +160,10 @@ def matchup_metrics(spark: SparkSession, root: str) -> DataFrame:
     return players.matchup_metrics(_pvt(spark, root))
 
 
-def player_opponent_matrix(spark: SparkSession, root: str) -> DataFrame:
-    """Goals of the top 10 scorers against the 10 most scored-against opponents."""
-    return players.player_opponent_matrix(_matchups(spark, root))
+def player_opponent_matrix(spark: SparkSession, root: str, focus: str | None = None) -> DataFrame:
+    """Goals of the top 10 scorers against the 10 most scored-against opponents; with a
+    focus player, of 15 scorers ranked with that player's best three rows only."""
+    return players.player_opponent_matrix(_matchups(spark, root), 10 if focus is None else 15, focus=focus)
 
 
 def opponent_shot_breakdown(spark: SparkSession, root: str) -> DataFrame:
