@@ -27,6 +27,11 @@ def sf001() -> str:
     return f"{DATA_DIR}/sf0.01"
 
 
+@pytest.fixture(scope="session")
+def sf01() -> str:
+    return f"{DATA_DIR}/sf0.1"
+
+
 @pytest.fixture(scope="session")
 def odd() -> str:
     return f"{DATA_DIR}/odd"

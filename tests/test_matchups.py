@@ -12,10 +12,8 @@ from touchline.sources.raw import read_raw_table
 
 
 @pytest.fixture(scope="module")
-def matchups(spark):
-    from conftest import DATA_DIR
-    root = f"{DATA_DIR}/sf0.1"
-    pvt = players.player_vs_team(read_raw_table(spark, root, "raw_events"), read_raw_table(spark, root, "raw_lineups"))
+def matchups(spark, sf01):
+    pvt = players.player_vs_team(read_raw_table(spark, sf01, "raw_events"), read_raw_table(spark, sf01, "raw_lineups"))
     m = players.matchup_metrics(pvt.drop("last_updated"), min_shots=3, min_apps=1).cache()
     return m, m.toPandas()
 

@@ -9,12 +9,6 @@ from touchline.plans import leagues, players, teams
 from touchline.sources.raw import read_raw_table
 
 
-@pytest.fixture(scope="module")
-def sf01():
-    from conftest import DATA_DIR
-    return f"{DATA_DIR}/sf0.1"
-
-
 @pytest.fixture(scope="module")
 def career(spark, sf01):
     c = players.player_career_stats(read_raw_table(spark, sf01, "raw_events")).drop("last_updated").cache()

@@ -42,14 +42,17 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    Jobs that cut lineage or keep state write below it.  Only when the session
-    names no folder (a local run or a test) is a private one created and set.
+    Jobs that cut lineage or keep state write below it.  A local session that
+    names no folder gets a private one; on a cluster, executors could not read a
+    folder of one machine, so there the setting is required.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     current = spark.sparkContext.getCheckpointDir()
     if not root and current:
         root = current
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
         root = tempfile.mkdtemp(prefix="touchline-")
         spark.conf.set("spark.checkpoint.dir", root)
     if not current:
