@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.llm import (
-    boilerplate, decontamination, language, packing, quality, repeats, rules, scoring, similarity, toxicity,
+    boilerplate, decontamination, language, packing, personal, quality, repeats, rules, scoring, similarity, toxicity,
 )
 from touchline.llm.labels import fold
 
@@ -99,3 +99,13 @@ def rule_verdicts(spark: SparkSession, root: str) -> DataFrame:
     return rules.with_statistics(docs.select("doc_id", "text")).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         rules.base_failed().alias("base_failed"), rules.keep_expression(learned).alias("kept"))
+
+
+def personal_data(spark: SparkSession, root: str) -> DataFrame:
+    """Personal data in every document: counts by kind and the places of all findings."""
+    found = personal.find_personal_data(_table(spark, root, "documents").select("doc_id", "text"))
+    base = F.filter("findings", lambda f: f["base"])
+    return found.select("doc_id", *[personal.count_of(F.col("findings"), d.kind).alias(f"n_{d.kind}")
+                                    for d in personal.BASE],
+                        F.sha2(personal.as_text(base), 256).alias("base_sha256"),
+                        personal.as_text(F.col("findings")).alias("spans"))
