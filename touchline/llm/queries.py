@@ -4,11 +4,14 @@ per document (or page, or training sequence)."""
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.llm import (
-    boilerplate, decontamination, language, packing, personal, quality, repeats, rules, scoring, similarity, toxicity,
+    alignment, boilerplate, decontamination, language, packing, personal, quality, repeats, rules, scoring, similarity,
+    toxicity,
 )
 from touchline.llm.labels import fold
 
@@ -109,3 +112,10 @@ def personal_data(spark: SparkSession, root: str) -> DataFrame:
                                     for d in personal.BASE],
                         F.sha2(personal.as_text(base), 256).alias("base_sha256"),
                         personal.as_text(F.col("findings")).alias("spans"))
+
+
+def aligned_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """How a byte-level and a piece tokenizer cut every document, and how usual their pairs are."""
+    folder = os.environ["TOKENIZER_DIR"]
+    return alignment.align_tokens(_table(spark, root, "documents"), f"{folder}/byte_bpe_50k.json",
+                                  f"{folder}/piece_bpe_32k.model")

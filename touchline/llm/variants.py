@@ -22,7 +22,7 @@ from touchline.llm.text import stored
 
 WORD = r"[a-zÀ-ÿ]"
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-BLOCK = 4096
+BLOCK = 1024
 QUERIES = 1 << 16
 
 
@@ -38,7 +38,7 @@ def spelling_variants(docs: DataFrame, text: str = "text", shortest: int = 6, le
                       times: int = 5) -> DataFrame:
     """(word, form, root, n, n_near, form_n) for every word of :func:`word_counts`.
 
-    ``n_near`` counts the words that one inserted, deleted or replaced letter away.  The
+    ``n_near`` counts the words one inserted, deleted or replaced letter away.  The
     most frequent of them (of equal ones the first in code-point order) is the word's
     ``form`` if it is at least ``times`` as frequent as the word; following forms leads
     to the ``root``, the word itself if it has no form.
@@ -80,7 +80,10 @@ def near_words(words: DataFrame) -> DataFrame:
         "column", column).select(*key, "row", "column", "word", "n", F.lit(indexed).alias("indexed"))
     blocks = square(index, own("rows"), every("columns"), True).unionAll(
         square(wanted, every("rows"), own("columns"), False))
-    found = blocks.groupBy(*key, "row", "column").applyInArrow(_look_up, "word string, near long, other string, n long")
+    # By the whole key, so that the squares of one block spread over tasks.
+    place = [*key, "row", "column"]
+    found = blocks.repartition(*place).groupBy(*place).applyInArrow(
+        _look_up, "word string, near long, other string, n long")
     best = F.min(F.struct((-F.col("n")).alias("n"), F.col("other").alias("word")))
     return found.groupBy("word").agg(F.sum("near").alias("n_near"), best.alias("b")).select(
         "word", "n_near", F.struct(F.col("b.word").alias("word"), (-F.col("b.n")).alias("n")).alias("best"))
