@@ -34,8 +34,11 @@ from touchline.llm.text import stored
 BETWEEN = re.compile(r"(?<=[!-~À-ÿ]) (?=[!-~À-ÿ])")
 PART_CHARS = 1 << 16
 BLOCK_CHARS = 1 << 22
-REMEMBERED = 100_000
+BLOCK_TEXTS = 1 << 14
+REMEMBERED = 300_000
 FAN_IN = 16
+ID_BITS = 24
+LARGE_GROUP = 1024
 
 FRAGMENT = ("cut boolean, exact boolean, first_a array<int>, first_b array<int>, last_a array<int>, last_b array<int>, "
             "groups string, n_a long, n_b long, n_groups long, pairs array<long>, times array<long>")
@@ -89,24 +92,48 @@ def group_text(a: Sequence[int], b: Sequence[int]) -> str:
 
 def group_links(a: Sequence[int], b: Sequence[int]) -> tuple[list[int], list[int]]:
     """(pairs of ids as one number, how often each is linked) within a group."""
-    if len(a) == 1 and len(b) == 1:
-        return [a[0] << 32 | b[0]], [1]
     first, second = Counter(a), Counter(b)
-    return [i << 32 | j for i in first for j in second], [m * n for m in first.values() for n in second.values()]
+    return [i << ID_BITS | j for i in first for j in second], [m * n for m in first.values() for n in second.values()]
 
 
-class Stretch(NamedTuple):
-    exact: bool
-    n_a: int
-    n_b: int
-    groups: list[tuple[Sequence[int], Sequence[int]]]
-    text: str
-    pairs: tuple[int, ...]
-    times: tuple[int, ...]
+class Tokens(NamedTuple):
+    """Tokens of several texts: the id, the text, and whether a group closes with it."""
+
+    id: np.ndarray
+    text: np.ndarray
+    closes: np.ndarray
+
+    def group(self) -> np.ndarray:
+        return np.cumsum(self.closes) - self.closes
+
+    def where(self, mask: np.ndarray) -> Tokens:
+        return Tokens(*[column[mask] for column in self])
+
+
+class Encoded(NamedTuple):
+    """Encoded stretches: tokens of stretch i are ids[first[i]:first[i + 1]]."""
+
+    ids: np.ndarray = np.zeros(0, np.int64)
+    closes: np.ndarray = np.zeros(0, bool)
+    first: np.ndarray = np.zeros(1, np.int64)
+
+    def extended(self, ids: np.ndarray, closes: np.ndarray, sizes: list[int]) -> Encoded:
+        return Encoded(np.concatenate([self.ids, ids]), np.concatenate([self.closes, closes]),
+                       np.concatenate([self.first, self.first[-1] + np.cumsum(sizes, dtype=np.int64)]))
+
+    def tokens(self, stretch: np.ndarray, text: np.ndarray) -> Tokens:
+        size = np.diff(self.first)[stretch]
+        at = _ranges(self.first[stretch], size)
+        return Tokens(self.ids[at], np.repeat(text, size), self.closes[at])
+
+
+def _ranges(start: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """start[0], start[0] + 1, ... for size[0] numbers, then the same for start[1], ..."""
+    return np.arange(size.sum()) + np.repeat(start - np.cumsum(size) + size, size)
 
 
 class Aligner:
-    """Encodes stretches of text with a byte-level BPE (``a``) and a piece model (``b``)."""
+    """Encodes texts with a byte-level BPE (``a``) and a piece model (``b``)."""
 
     def __init__(self, a: str, b: bytes):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -122,57 +149,112 @@ class Aligner:
             self.a_bytes[i] = b"".join(spelling.get(c, c.encode()) for c in token)
         self.b_bytes = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode()
                         for i, p in ((i, self.b.id_to_piece(i)) for i in range(self.b.get_piece_size()))]
-        self.known: dict[str, Stretch] = {}
-
-    def learn(self, stretches: Sequence[str]) -> None:
-        """Encode those stretches that are not known yet."""
-        new = list(set(stretches).difference(self.known))
-        a_ids = (e.ids for e in self.a.encode_batch_fast([" " + s for s in new], add_special_tokens=False))
-        for s, a, b in zip(new, a_ids, self.b.encode(new, num_threads=1)):
-            self.known[s] = self._align((" " + s).encode(), a, b)
-
-    def _align(self, raw: bytes, a: list[int], b: list[int]) -> Stretch:
-        a_bytes, b_bytes = [self.a_bytes[i] for i in a], [self.b_bytes[i] for i in b]
-        if b"".join(a_bytes) != raw or b"".join(b_bytes) != raw:
-            return Stretch(False, len(a), len(b), [], "", (), ())
-        groups, i, j, end_a, end_b = [], 0, 0, 0, 0
-        first_a = first_b = 0
-        while i < len(a):
-            end_a += len(a_bytes[i])
-            i += 1
-            while end_b < end_a:
-                end_b += len(b_bytes[j])
-                j += 1
-            if end_a == end_b:
-                groups.append((a[first_a:i], b[first_b:j]))
-                first_a, first_b = i, j
-        links = [group_links(*g) for g in groups]
-        return Stretch(True, len(a), len(b), groups, ";".join([group_text(*g) for g in groups]),
-                       tuple(chain.from_iterable(p for p, _ in links)), tuple(chain.from_iterable(t for _, t in links)))
-
-    def fragments(self, texts: Sequence[str]) -> Iterator[Fragment]:
-        """One fragment for each text or part.  A part starts where :data:`BETWEEN` cuts."""
+        # Each id as text, followed by what comes after it: inside a group or at its end.
+        written = lambda n, marks: np.array([[f"{i}{m}" for i in range(n)] for m in marks], object)
+        self.a_text, self.b_text = written(len(self.a_bytes), ",|"), written(len(self.b_bytes), ",;")
+        self._forget()
+
+    def _forget(self) -> None:
+        self.known: dict[str, int] = {}
+        self.exact = np.zeros(0, bool)
+        self.in_a, self.in_b = Encoded(), Encoded()
+
+    def _learn(self, new: list[str]) -> None:
+        """Encode stretches and find where tokens of both tokenizers end."""
+        a = [e.ids for e in self.a.encode_batch_fast([" " + s for s in new], add_special_tokens=False)]
+        b = self.b.encode(new, num_threads=1)
+        restored = lambda rows, spelled: b"".join(map(spelled.__getitem__, chain.from_iterable(rows)))
+        exact = np.ones(len(new), bool)
+        raw = (" " + " ".join(new)).encode()
+        if restored(a, self.a_bytes) != raw or restored(b, self.b_bytes) != raw:
+            exact[:] = [restored([x], self.a_bytes) == restored([y], self.b_bytes) == (" " + s).encode()
+                        for s, x, y in zip(new, a, b)]
+            a, b = ([r if e else [] for r, e in zip(rows, exact)] for rows in (a, b))
+        ids = [np.fromiter(chain.from_iterable(rows), np.int64) for rows in (a, b)]
+        ends = [np.cumsum(np.array([*map(len, spelled)])[i]) for i, spelled in zip(ids, (self.a_bytes, self.b_bytes))]
+        self.in_a = self.in_a.extended(ids[0], np.isin(ends[0], ends[1]), [*map(len, a)])
+        self.in_b = self.in_b.extended(ids[1], np.isin(ends[1], ends[0]), [*map(len, b)])
+        self.exact = np.concatenate([self.exact, exact])
+        self.known.update(zip(new, range(len(self.known), len(self.exact))))
+
+    def tokens(self, texts: Sequence[str]) -> tuple[np.ndarray, Tokens, Tokens]:
+        """(whether each text is restored, tokens of a, tokens of b).  Texts that are not
+        restored have no tokens.  A text may start where :data:`BETWEEN` cuts."""
         cut = [BETWEEN.split(t) if t else [] for t in texts]
         if len(self.known) > REMEMBERED:
-            self.known.clear()
-        self.learn(list(chain.from_iterable(cut)))
-        for stretches in cut:
-            found = [self.known[s] for s in stretches]
-            if not all(f.exact for f in found):
-                yield Fragment(exact=False)
-                continue
-            if not found:
-                yield Fragment()
-                continue
-            head, rest = found[0].groups, found[1:]
-            links = [group_links(*g) for g in head[1:]]
-            yield Fragment(
-                True, first_a=head[0][0], first_b=head[0][1],
-                groups=";".join(chain((group_text(*g) for g in head[1:]), (f.text for f in rest))),
-                n_a=sum(f.n_a for f in found), n_b=sum(f.n_b for f in found),
-                n_groups=sum(len(f.groups) for f in found) - 1,
-                pairs=np.fromiter(chain(*[p for p, _ in links], *[f.pairs for f in rest]), np.int64),
-                times=np.fromiter(chain(*[t for _, t in links], *[f.times for f in rest]), np.int64))
+            self._forget()
+        new = list(set(chain.from_iterable(cut)).difference(self.known))
+        if new:
+            self._learn(new)
+        text = np.repeat(np.arange(len(texts)), [*map(len, cut)])
+        stretch = np.fromiter(map(self.known.__getitem__, chain.from_iterable(cut)), np.int64, len(text))
+        exact = np.ones(len(texts), bool)
+        exact[text[~self.exact[stretch]]] = False
+        kept = exact[text]
+        return exact, self.in_a.tokens(stretch[kept], text[kept]), self.in_b.tokens(stretch[kept], text[kept])
+
+    def groups(self, a: Tokens, b: Tokens, n: int) -> tuple[np.ndarray, list[str], list[np.ndarray]]:
+        """For ``n`` texts: number of groups, the groups as text, and the linked pairs as
+        (index of the first pair of each text, pairs, how often each is linked)."""
+        of_a, of_b = a.group(), b.group()
+        size_a, size_b = (np.bincount(g, minlength=int(a.closes.sum())) for g in (of_a, of_b))
+        start_a, start_b = np.cumsum(size_a) - size_a, np.cumsum(size_b) - size_b
+        # The tokens in writing order: those of a, then those of b, group by group.
+        pieces = np.empty(len(a.id) + len(b.id), object)
+        pieces[np.arange(len(a.id)) + start_b[of_a]] = self.a_text[a.closes.astype(int), a.id]
+        pieces[np.arange(len(b.id)) + (start_a + size_a)[of_b]] = self.b_text[b.closes.astype(int), b.id]
+        ends = np.cumsum(np.bincount(a.text, minlength=n) + np.bincount(b.text, minlength=n))
+        written = ["".join(pieces[i:j].tolist())[:-1] for i, j in zip([0, *ends], ends)]
+
+        large = size_a * size_b > LARGE_GROUP
+        size = np.where(large, 0, size_b)[of_a]
+        other = b.id[_ranges(start_b[of_a], size)]
+        keys, times = np.unique(np.repeat(a.text << 2 * ID_BITS | a.id << ID_BITS, size) | other, return_counts=True)
+        for g in np.flatnonzero(large):
+            i, j = start_a[g], start_b[g]
+            more, often = group_links(a.id[i:i + size_a[g]].tolist(), b.id[j:j + size_b[g]].tolist())
+            keys = np.concatenate([keys, np.array(more) | a.text[i] << 2 * ID_BITS])
+            times = np.concatenate([times, often])
+        if large.any():
+            keys, times = summed(keys, times)
+        first = np.searchsorted(keys, np.arange(n + 1) << 2 * ID_BITS)
+        return (np.bincount(a.text[a.closes], minlength=n), written,
+                [first, keys & ((1 << 2 * ID_BITS) - 1), times])
+
+    def fragments(self, texts: Sequence[str]) -> Iterator[Fragment]:
+        """One fragment for each part of a text."""
+        exact, a, b = self.tokens(texts)
+        size_a, size_b = (np.bincount(t.text, minlength=len(texts)) for t in (a, b))
+        # The first group of a part may go on from the part before.
+        opens = lambda t, size: t.group() == t.group()[np.minimum(np.cumsum(size) - size, len(t.id) - 1)][t.text]
+        first_a, first_b = opens(a, size_a), opens(b, size_b)
+        n_groups, written, (first, pairs, times) = self.groups(a.where(~first_a), b.where(~first_b), len(texts))
+        for i in range(len(texts)):
+            links = slice(first[i], first[i + 1])
+            yield Fragment(bool(size_a[i]), bool(exact[i]), a.id[first_a & (a.text == i)], b.id[first_b & (b.text == i)],
+                           groups=written[i], n_a=int(size_a[i]), n_b=int(size_b[i]), n_groups=int(n_groups[i]),
+                           pairs=pairs[links], times=times[links])
+
+    def results(self, texts: Sequence[str]) -> list:
+        """The columns of :data:`ALIGNED` after ``block``, for whole texts."""
+        _, a, b = self.tokens(texts)
+        n_groups, written, (first, pairs, times) = self.groups(a, b, len(texts))
+        lists = lambda values: pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(values, pa.int64()))
+        total = np.concatenate([[0], np.cumsum(times)])[first]
+        return [np.bincount(a.text, minlength=len(texts)), np.bincount(b.text, minlength=len(texts)), n_groups,
+                np.diff(total), [_digest(w) for w in written], lists(pairs), lists(times)]
+
+
+def summed(pairs: Sequence[int], times: Sequence[int]) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct pairs in order, with the sum of their times."""
+    distinct, place = np.unique(np.asarray(pairs, np.int64), return_inverse=True)
+    total = np.zeros(len(distinct), np.int64)
+    np.add.at(total, place, times)
+    return distinct, total
+
+
+def _digest(groups: str) -> str:
+    return hashlib.sha256(groups.encode()).hexdigest() if groups else ""
 
 
 def _byte_letters() -> list[str]:
@@ -202,13 +284,14 @@ def align_tokens(docs: DataFrame, a_file: str, b_file: str, text: str = "text",
         models = docs.sparkSession.sparkContext.broadcast((a.read(), b.read()))
     named = docs.select(F.col(f"`{doc_id}`").alias("doc_id"), F.col(f"`{text}`").cast("string").alias("text"))
     is_long = F.coalesce(F.length("text"), F.lit(0)) > PART_CHARS
-    aligned = _map_rows(named.where(~is_long), ALIGNED, _block_results(models))
+    aligned = _map_rows(named.where(~is_long), ALIGNED, lambda texts: (
+        None, [np.full(len(texts), secrets.randbits(62)), *_aligner(*models.value).results(texts)]))
     aligned = stored(aligned.unionAll(_align_long(named.where(is_long), models)), "aligned")
 
     # Count pairs once for each block of texts, so that only distinct ones move.
     seen = stored(aligned.select("block", F.explode("pairs").alias("pair")).groupBy("block", "pair").agg(
         F.count(F.lit(1)).alias("n")), "seen-pairs")
-    counts = seen.groupBy("pair").agg(F.sum("n").alias("n")).withColumn("a", F.shiftright("pair", 32))
+    counts = seen.groupBy("pair").agg(F.sum("n").alias("n")).withColumn("a", F.shiftright("pair", ID_BITS))
     counts = stored(counts, "pair-counts")
     highest = counts.groupBy("a").agg(F.max("n").alias("highest"))
     counts = counts.join(highest, "a").select("pair", "n", (F.col("n") == F.col("highest")).alias("best"))
@@ -234,17 +317,20 @@ def align_tokens(docs: DataFrame, a_file: str, b_file: str, text: str = "text",
 def _align_long(docs: DataFrame, models) -> DataFrame:
     """Results of long texts: parts are encoded in separate tasks, then fragments of
     neighbouring parts are joined, :data:`FAN_IN` at a time, until one is left."""
-    def cut(texts: list[str]) -> Iterator[list[tuple]]:
-        for text in texts:
-            parts, start = [], 0
+    def cut(texts: list[str]) -> tuple[np.ndarray, list]:
+        owner, part, pieces = [], [], []
+        for i, text in enumerate(texts):
+            start, n = 0, 0
             while start is not None:
                 space = BETWEEN.search(text, start + PART_CHARS)
-                parts.append((len(parts), text[start:space.start() if space else None]))
-                start = space.end() if space else None
-            yield parts
+                owner.append(i)
+                part.append(n)
+                pieces.append(text[start:space.start() if space else None])
+                start, n = space.end() if space else None, n + 1
+        return np.array(owner, np.int64), [part, pieces]
 
-    def encode(texts: list[str]) -> Iterator[list[tuple]]:
-        return ([f] for f in _aligner(*models.value).fragments(texts))
+    def encode(texts: list[str]) -> tuple[None, list]:
+        return None, list(zip(*_aligner(*models.value).fragments(texts)))
 
     keyed = docs.withColumn("row", F.monotonically_increasing_id())
     parts = stored(_map_rows(keyed, "part long, piece string", cut), "text-parts").withColumnRenamed("piece", "text")
@@ -278,22 +364,9 @@ def text_result(fragment: Fragment) -> dict:
     whole = joined(TEXT_START, fragment)
     if not whole.exact or not whole.n_a:
         return dict(n_a=0, n_b=0, n_groups=0, n_links=0, groups_sha256="", pairs=[], times=[])
-    pairs, place = np.unique(whole.pairs, return_inverse=True)
-    times = np.zeros(len(pairs), np.int64)
-    np.add.at(times, place, whole.times)
+    pairs, times = summed(whole.pairs, whole.times)
     return dict(n_a=whole.n_a, n_b=whole.n_b, n_groups=whole.n_groups, n_links=int(times.sum()),
-                groups_sha256=hashlib.sha256(whole.groups.encode()).hexdigest(), pairs=pairs, times=times)
-
-
-def _block_results(models) -> Callable[[list[str]], Iterator[list[tuple]]]:
-    names = [f.name for f in StructType.fromDDL(ALIGNED)][1:]
-
-    def results(texts: list[str]) -> Iterator[list[tuple]]:
-        block = secrets.randbits(62)
-        for fragment in _aligner(*models.value).fragments(texts):
-            result = text_result(fragment)
-            yield [(block, *[result[c] for c in names])]
-    return results
+                groups_sha256=_digest(whole.groups), pairs=pairs, times=times)
 
 
 def _arrow(ddl: str) -> list[pa.Field]:
@@ -301,9 +374,9 @@ def _arrow(ddl: str) -> list[pa.Field]:
     return list(to_arrow_schema(StructType.fromDDL(ddl)))
 
 
-def _map_rows(df: DataFrame, ddl: str, fn: Callable[[list[str]], Iterator[list[tuple]]]) -> DataFrame:
-    """``df`` without its text, with the rows of new columns that ``fn`` gives for each
-    text.  ``fn`` gets texts of :data:`BLOCK_CHARS` at a time."""
+def _map_rows(df: DataFrame, ddl: str, fn: Callable[[list[str]], tuple[np.ndarray | None, list]]) -> DataFrame:
+    """``df`` without its text, with new columns.  ``fn`` gets the texts of a block and
+    returns the values and which text each row belongs to (None: one row for each text)."""
     kept = [c for c in df.columns if c != "text"]
     fields = _arrow(ddl)
     schema = StructType([*df.select(*kept).schema, *StructType.fromDDL(ddl)])
@@ -311,13 +384,18 @@ def _map_rows(df: DataFrame, ddl: str, fn: Callable[[list[str]], Iterator[list[t
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = [t or "" for t in batch.column(len(kept)).to_pylist()]
-            block = np.cumsum([0, *map(len, texts)])[:-1] // BLOCK_CHARS
-            for start, stop in zip(edges := [0, *np.flatnonzero(np.diff(block)) + 1], [*edges[1:], len(texts)]):
-                rows = list(fn(texts[start:stop])) if stop > start else []
-                owner = pa.array(np.repeat(np.arange(start, stop), [len(r) for r in rows]))
-                columns = list(zip(*chain.from_iterable(rows))) or [()] * len(fields)
+            start = 0
+            while start < len(texts):
+                stop, chars = start + 1, len(texts[start])
+                while stop < min(len(texts), start + BLOCK_TEXTS) and chars + len(texts[stop]) <= BLOCK_CHARS:
+                    chars += len(texts[stop])
+                    stop += 1
+                owner, columns = fn(texts[start:stop])
+                part = batch.slice(start, stop - start)
+                part = part if owner is None else part.take(pa.array(owner))
                 yield pa.RecordBatch.from_arrays(
-                    [*[batch.column(i).take(owner) for i in range(len(kept))],
-                     *[pa.array(c, f.type) for c, f in zip(columns, fields)]],
+                    [*part.columns[:len(kept)],
+                     *[c.cast(f.type) if isinstance(c, pa.Array) else pa.array(c, f.type) for c, f in zip(columns, fields)]],
                     names=[f.name for f in schema])
+                start = stop
     return df.select(*kept, "text").mapInArrow(run, schema)
