@@ -33,9 +33,9 @@ from touchline.llm.text import stored
 
 BETWEEN = re.compile(r"(?<=[!-~À-ÿ]) (?=[!-~À-ÿ])")
 PART_CHARS = 1 << 16
-BLOCK_CHARS = 1 << 22
+BLOCK_CHARS = 1 << 20
 BLOCK_TEXTS = 1 << 14
-REMEMBERED = 300_000
+REMEMBERED = 100_000
 FAN_IN = 16
 ID_BITS = 24
 LARGE_GROUP = 1024
@@ -383,14 +383,12 @@ def _map_rows(df: DataFrame, ddl: str, fn: Callable[[list[str]], tuple[np.ndarra
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [t or "" for t in batch.column(len(kept)).to_pylist()]
-            start = 0
-            while start < len(texts):
-                stop, chars = start + 1, len(texts[start])
-                while stop < min(len(texts), start + BLOCK_TEXTS) and chars + len(texts[stop]) <= BLOCK_CHARS:
-                    chars += len(texts[stop])
-                    stop += 1
-                owner, columns = fn(texts[start:stop])
+            sizes = pa.compute.utf8_length(batch.column(len(kept))).fill_null(0).to_numpy(zero_copy_only=False)
+            ends, start = np.cumsum(sizes), 0
+            while start < len(ends):
+                stop = int(np.searchsorted(ends, ends[start] - sizes[start] + BLOCK_CHARS, "right"))
+                stop = min(max(stop, start + 1), start + BLOCK_TEXTS)
+                owner, columns = fn([t or "" for t in batch.column(len(kept)).slice(start, stop - start).to_pylist()])
                 part = batch.slice(start, stop - start)
                 part = part if owner is None else part.take(pa.array(owner))
                 yield pa.RecordBatch.from_arrays(
