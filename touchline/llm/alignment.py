@@ -35,7 +35,7 @@ BETWEEN = re.compile(r"(?<=[!-~À-ÿ]) (?=[!-~À-ÿ])")
 PART_CHARS = 1 << 16
 BLOCK_CHARS = 1 << 20
 BLOCK_TEXTS = 1 << 14
-REMEMBERED = 100_000
+REMEMBERED = 250_000
 FAN_IN = 16
 ID_BITS = 24
 LARGE_GROUP = 1024
