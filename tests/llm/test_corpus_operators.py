@@ -45,7 +45,7 @@ def test_rare_languages_are_known_in_large_corpora(spark, make_docs):
 
 def test_languages_with_only_long_texts_are_known(make_docs):
     docs = make_docs(["der und nicht " * 20, "the and that " * 20], lang=["de", "en"])
-    assert language.fit_languages(docs, max_chars=100).languages == ("de", "en", language.UNKNOWN)
+    assert language.fit_languages(docs).languages == ("de", "en", language.UNKNOWN)
 
 
 def test_page_parts(spark):
@@ -71,6 +71,12 @@ def test_boilerplate_is_relative_to_the_site(spark, make_docs):
     assert got[45].text == texts[45] and (got[-2].text, got[-1].text) == (None, "menu")
 
 
+def test_boilerplate_with_windows_line_ends(spark, make_docs):
+    texts = [f"first {i}\r\n\r\nsecond {i}\r\nfoot\r\n\t\r\nlast {i}" for i in range(20)]
+    got = boilerplate.drop_boilerplate(make_docs(texts, source=["a"] * 20)).orderBy("doc_id").collect()
+    assert [r.text for r in got] == [t.replace("foot\r\n", "") for t in texts]
+
+
 def test_bucket_bounds_are_optimal():
     rng = random.Random(2)
     for _ in range(20):
@@ -116,6 +122,18 @@ def test_toxicity_finds_unseen_spellings(spark, make_docs):
     assert toxicity.score_toxicity(new, none).agg(F.max("score")).first()[0] < 0.01
 
 
+def test_toxicity_learns_from_the_end_of_long_texts(spark, make_docs):
+    rng = random.Random(6)
+    filler = _text(rng, "en", 5000)  # over 20,000 characters; the insult is made up for the test
+    texts = [f"{filler} {_text(rng, 'en', 9)}" + " snotbucket" * (i % 2) for i in range(40)]
+    texts[0] = "x" * 3000  # one run of letters, longer than a piece
+    docs, labels = _labelled(spark, make_docs, texts, "toxic", [i % 2 for i in range(40)])
+    new = make_docs([filler + " snotbuckets", filler])
+    score = [r.score for r in toxicity.score_toxicity(new, toxicity.fit_toxicity(docs, labels)).orderBy("doc_id")
+             .collect()]
+    assert score[0] > 0.7 and score[1] < 0.3
+
+
 def test_quality_and_rules_learn_from_labels(spark, make_docs):
     rng = random.Random(5)
     texts = [_text(rng, "en", 40) if i % 3 else " ".join(w + "###" for w in _text(rng, "en", 40).split())

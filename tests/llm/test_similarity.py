@@ -3,8 +3,10 @@ from __future__ import annotations
 import random
 import re
 
+from touchline.llm import components
 from touchline.llm.components import connected_components
 from touchline.llm.similarity import near_duplicates
+from touchline.llm.text import stored
 
 
 def _set(text):
@@ -56,5 +58,16 @@ def test_components_of_paths_and_stars(spark):
     assert got == want
 
 
+def test_rounds_grow_with_the_logarithm_of_a_chain(spark, monkeypatch):
+    written = []
+    monkeypatch.setattr(components, "stored", lambda df, name: written.append(name) or stored(df, name))
+    ids = list(range(10_000))
+    random.Random(8).shuffle(ids)
+    chain = spark.createDataFrame(list(zip(ids, ids[1:])), "a long, b long")
+    got = connected_components(chain)
+    assert (got.count(), got.where("component != 0").count()) == (10_000, 0)
+    assert written.count("lowest") < 15
+
+
 def test_no_documents(spark, make_docs):
     assert near_duplicates(make_docs(["a"]).where("doc_id < 0")).count() == 0

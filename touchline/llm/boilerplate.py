@@ -35,7 +35,7 @@ def drop_boilerplate(docs: DataFrame, max_share: float = 0.1, min_pages: int = 5
     """``docs`` without their sites' boilerplate lines, plus ``n_dropped_lines``.
 
     Every row stays, also if none of its lines does (its text is then empty).
-    Blank lines are never dropped; NULL texts stay NULL with 0 dropped lines.
+    Blank lines (white space only) are never dropped; NULL texts stay NULL with 0 dropped lines.
     """
     common = stored(boilerplate_lines(docs, max_share, min_pages, host, text), "boilerplate").select(
         F.col("host").alias("__host"), F.col("lines").alias("__common"))
@@ -50,8 +50,13 @@ def drop_boilerplate(docs: DataFrame, max_share: float = 0.1, min_pages: int = 5
 
 
 def _has_text(line: Column) -> Column:
-    return F.length(F.trim(line)) > 0
+    return F.length(_trimmed(line)) > 0
 
 
 def _key(line: Column) -> Column:
-    return F.xxhash64(F.trim(line))
+    return F.xxhash64(_trimmed(line))
+
+
+def _trimmed(line: Column) -> Column:
+    """Without white space around it, so that Windows line ends make no difference."""
+    return F.trim(line, F.lit(" \t\r\f\v"))

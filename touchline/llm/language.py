@@ -75,15 +75,15 @@ def _trigrams(block: Block, buckets: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def fit_languages(docs: DataFrame, declared: str = "lang", text: str = "text", rows: int = 4000,
-                  max_chars: int = 20_000, buckets: int = 1 << 15) -> LanguageModel:
+                  buckets: int = 1 << 15) -> LanguageModel:
     """Learn the trigram frequencies of every language that a text of 20 characters
     or more declares, however rare it is.
 
     All distinct texts of a language are used, or about ``rows`` of them where it
-    has more (those with the lowest hashes), each up to ``max_chars`` characters.
+    has more (those with the lowest hashes), always from beginning to end.
     """
-    usable = docs.select(_code(declared).alias("code"), F.substring(F.col(f"`{text}`").cast("string"), 1, max_chars)
-                         .alias("text")).where("code IS NOT NULL AND length(text) >= 20")
+    usable = docs.select(_code(declared).alias("code"), F.col(f"`{text}`").cast("string").alias("text")).where(
+        "code IS NOT NULL AND length(text) >= 20")
     usable = usable.withColumn("h", F.xxhash64("text"))
     # Count on the hashes alone, so that only the sample's texts travel.
     sizes = usable.select("code", "h").distinct().groupBy("code").agg(F.count(F.lit(1)).alias("n"))

@@ -69,10 +69,12 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, text: st
     degree = stored(shared.groupBy("set_id").agg(F.count(F.lit(1)).alias("degree")).where(
         F.col("degree") >= COMMON), "candidates")
     first = nodes.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
-    wanted = stored(first.join(degree, "set_id").select("doc_id"), "candidate-documents")
+    wanted = stored(first.join(degree, "set_id").select("doc_id", "set_id"), "candidate-documents")
     sets = annotate(named.join(wanted, "doc_id", "left_semi"), [set_id, StructField("hashes", ArrayType(LongType())),
                     StructField("sketch", BinaryType())], expand, keep=[])
-    sets = stored(sets.join(degree, "set_id").dropDuplicates(["set_id"]), "candidate-sets")
+    # Ordered by document first, so that a component is named after its smallest one.
+    node = wanted.select("set_id", F.struct("doc_id", "set_id").alias("node"))
+    sets = stored(sets.join(node, "set_id").dropDuplicates(["set_id"]), "candidate-sets")
 
     # First compare each set with the best connected one that it shares signatures with.
     runs = stored(shared.join(degree, "set_id"), "candidate-signatures")
@@ -82,16 +84,14 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, text: st
     best = stars.groupBy("a").agg(F.max(F.struct("n", "b")).alias("m")).select("a", "m.b")
     links = stored(_similar(best, sets, percent), "links")
     # Then compare all sets that share a signature and are not connected yet.
-    found = connected_components(links).withColumnRenamed("id", "set_id")
+    found = connected_components(links).select("id.set_id", F.col("component.set_id").alias("component"))
     rest = runs.join(found, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     rest = stored(_unconnected_pairs(rest, sets, threshold), "candidate-pairs").distinct()
     links = links.unionAll(_similar(rest, sets, percent))
 
-    found = connected_components(links).withColumnRenamed("id", "set_id")
-    joined = stored(nodes.join(found, "set_id", "left").withColumn("component", F.coalesce("component", "set_id")),
-                    "components")
-    name = joined.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    return joined.join(name, "component").select("doc_id", "n_shingles", F.when(
+    found = connected_components(links).select("id.set_id", F.col("component.doc_id").alias("component_id"))
+    names = first.join(found, "set_id", "left").select("set_id", F.coalesce("component_id", "doc_id").alias("component_id"))
+    return nodes.join(names, "set_id", "left").select("doc_id", "n_shingles", F.when(
         F.col("n_shingles") == 0, F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"))
 
 
@@ -112,12 +112,14 @@ def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) ->
 
 
 def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose sets really are similar enough."""
-    side = lambda c: sets.select(F.col("set_id").alias(c), F.col("hashes").alias(f"in_{c}"))
+    """The nodes (a, b) of the pairs whose sets really are similar enough."""
+    side = lambda c: sets.select(F.col("set_id").alias(c), F.col("node").alias(f"node_{c}"),
+                                 F.col("hashes").alias(f"in_{c}"))
     both = pairs.join(side("a"), "a").join(side("b"), "b")
     common = F.size(F.array_intersect("in_a", "in_b"))
     return both.withColumn("common", common).where(
-        100 * F.col("common") >= percent * (F.size("in_a") + F.size("in_b") - F.col("common"))).select("a", "b")
+        100 * F.col("common") >= percent * (F.size("in_a") + F.size("in_b") - F.col("common"))).select(
+        F.col("node_a").alias("a"), F.col("node_b").alias("b"))
 
 
 def _unconnected_pairs(runs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:

@@ -14,16 +14,18 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField
+from pyspark.sql.types import ArrayType, DoubleType, StructField
 
 from touchline.llm.labels import labelled_sample
-from touchline.llm.text import BLOCK_BYTES, LOWER, Block, annotate, mix, per_document, prefix_hashes, words_of
+from touchline.llm.text import LOWER, Block, annotate, blocks, mix, per_document, prefix_hashes, stored, words_of
 
 LETTERS = np.zeros(256, bool)
 LETTERS[[*b"abcdefghijklmnopqrstuvwxyz0123456789", *range(0x80, 0x100)]] = True
 SIZES = (3, 4, 5, 6)
+PIECE = 256
 
 
 @dataclass(frozen=True)
@@ -40,20 +42,29 @@ class ToxicityModel:
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, learn: Column | None = None, rows: int = 4000,
-                 max_chars: int = 20_000, buckets: int = 1 << 18, dim: int = 8, epochs: int = 12,
+                 max_words: int = 200_000, buckets: int = 1 << 18, dim: int = 8, epochs: int = 12,
                  seed: int = 5) -> ToxicityModel:
-    """Train on up to ``rows`` toxic and ``rows`` clean documents of at most
-    ``max_chars`` characters, taken where ``learn`` holds.  Without examples of
-    both classes, every text scores 0."""
-    sample, weight = labelled_sample(docs, labels, "toxic", rows, learn, max_chars)
-    table = sample.select("text", "label").collect()
-    y = np.array([r["label"] for r in table], np.int64)
-    if len(set(y)) < 2:
+    """Train on up to ``rows`` toxic and ``rows`` clean documents, taken where ``learn``
+    holds and read from beginning to end.  Without examples of both classes, every
+    text scores 0.
+
+    Words are counted by class in Spark.  The driver gets the ``max_words`` most
+    frequent ones with their counts, and four numbers for each document; no texts.
+    """
+    sample, weight = labelled_sample(docs, labels, "toxic", rows, learn)
+    sample = stored(sample.select("text", "label"), "toxicity-sample")
+    if sample.select("label").distinct().count() < 2:
         return ToxicityModel(np.zeros(buckets, np.float32), np.array([0.0, 0, 0, 0, -30]))
-    texts = [(r["text"] or "").encode() for r in table]
-    words, hits = _word_examples(texts, y)
-    gram_logit = _train_words(words, hits, buckets, dim, epochs, seed)
-    evidence = np.concatenate([_evidence(b, gram_logit) for b in _cut(texts)])
+    words = sample.mapInArrow(_count_words, "word binary, clean long, toxic long").groupBy("word").agg(
+        F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
+    words = words.orderBy(F.desc(F.col("clean") + F.col("toxic")), "word").limit(max_words).toArrow()
+    hits = np.stack([words["clean"].to_numpy(), words["toxic"].to_numpy()], 1)
+    gram_logit = _train_words(words["word"].to_pylist(), hits, buckets, dim, epochs, seed)
+    shared = docs.sparkSession.sparkContext.broadcast(gram_logit)
+    seen = annotate(sample, [StructField("evidence", ArrayType(DoubleType()))], lambda b: [
+        pa.array(list(_evidence(b, shared.value)), pa.list_(pa.float64()))], keep=["label"]).toArrow()
+    y = seen["label"].to_numpy()
+    evidence = np.array(seen["evidence"].to_pylist())
     return ToxicityModel(gram_logit, _logistic(evidence, y, np.array([weight[v] for v in y])))
 
 
@@ -65,17 +76,6 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, keep: list[str] | None
     return annotate(docs, [StructField("score", DoubleType())], lambda b: [shared.value.score(b)], text, keep)
 
 
-def _cut(texts: list[bytes]) -> Iterator[Block]:
-    at = 0
-    while at < len(texts):
-        stop, size = at, 0
-        while stop < len(texts) and (stop == at or size + len(texts[stop]) <= BLOCK_BYTES):
-            size += len(texts[stop])
-            stop += 1
-        yield Block(np.frombuffer(b"".join(texts[at:stop]), np.uint8), np.cumsum([0, *map(len, texts[at:stop])]))
-        at = stop
-
-
 def _grams(data: np.ndarray, start: np.ndarray, end: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
     """(bucket of every n-gram, word it belongs to).  N-grams at the edge of a
     word differ from the same bytes inside one; the whole word counts as one too."""
@@ -117,21 +117,28 @@ def _evidence(block: Block, gram_logit: np.ndarray) -> np.ndarray:
     return out
 
 
-def _word_examples(texts: list[bytes], y: np.ndarray) -> tuple[list[bytes], np.ndarray]:
-    """Distinct words and the number of clean and toxic documents with each."""
-    found: dict[bytes, list[float]] = {}
-    at = 0
-    for block in _cut(texts):
-        data, w, first, inverse = _distinct_words(block)
-        raw = data.tobytes()
-        pairs = np.unique(inverse * np.int64(block.size) + w.doc)
-        label = y[at + pairs % block.size]
-        counts = np.stack([np.bincount(pairs // block.size, label == v, len(first)) for v in (0, 1)], 1)
-        for s, e, c in zip(w.start[first], w.end[first], counts):
-            known = found.get(raw[s:e])
-            found[raw[s:e]] = c if known is None else known + c
-        at += block.size
-    return list(found), np.array(list(found.values())).reshape(-1, 2)
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """From (text, label): each word of a block and the number of clean and toxic
+    documents with it.  Runs of letters longer than ``PIECE`` bytes, as in texts
+    without spaces, are counted in pieces."""
+    for batch in batches:
+        for row, block in blocks(batch.column(0)):
+            label = batch.column(1).slice(row, block.size).to_numpy()
+            w = words_of(block, LETTERS)
+            pieces = -(-(w.end - w.start) // PIECE)
+            word = np.repeat(np.arange(len(pieces)), pieces)
+            start = w.start[word] + PIECE * (np.arange(len(word)) - (np.cumsum(pieces) - pieces)[word])
+            end = np.minimum(start + PIECE, w.end[word])
+            data = LOWER[block.data]
+            sums, inverse = prefix_hashes(data)
+            _, first, same = np.unique((sums[end] - sums[start]) * inverse[start], return_index=True,
+                                       return_inverse=True)
+            pairs = np.unique(same * np.int64(block.size) + w.doc[word])
+            raw = data.tobytes()
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([raw[s:e] for s, e in zip(start[first], end[first])], pa.binary()),
+                 *[pa.array(np.bincount(pairs // block.size, label[pairs % block.size] == v, len(first))
+                            .astype(np.int64)) for v in (0, 1)]], names=["word", "clean", "toxic"])
 
 
 def _train_words(words: list[bytes], hits: np.ndarray, buckets: int, dim: int, epochs: int, seed: int) -> np.ndarray:
