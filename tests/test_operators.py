@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from touchline.operators.prefix import global_running_sums
 from touchline.operators.split import stratified_split
-from touchline.operators.stats import distribution_summary, histogram
+from touchline.operators.stats import distribution_summary, exact_quantiles, histogram
 
 
 def test_histogram_last_bin_closed_and_empty_bins(spark):
@@ -39,6 +39,16 @@ def test_distribution_summary_matches_numpy(spark, values):
     assert r.outliers == len(values) - len(inside) and r.n == len(values)
 
 
+def test_quantiles_of_a_large_group(spark):
+    """A million distinct values in one group, a few in another."""
+    big = spark.range(1_000_000).select(F.lit("big").alias("g"), (F.col("id") * 7919 % 1_000_003 / 8).alias("v"))
+    df = big.unionAll(spark.createDataFrame([("small", v) for v in (3.0, None, 1.0, 2.0, 2.0)], "g string, v double"))
+    got = {r.g: (r.q0, r.q1) for r in exact_quantiles(df, "v", [0.1, 0.5], ["g"]).collect()}
+    values = np.arange(1_000_000) * 7919 % 1_000_003 / 8
+    assert got["big"] == pytest.approx(tuple(np.quantile(values, [0.1, 0.5])), rel=1e-12)
+    assert got["small"] == pytest.approx((1.3, 2.0))
+
+
 def test_global_running_sums_match_cumsum(spark):
     vals = list(range(1, 200))
     df = spark.createDataFrame([(i, i % 7) for i in vals], "k long, x long")

@@ -56,8 +56,8 @@ def main(argv: list[str] | None = None) -> None:
             df.show(args.show, truncate=False)
         return
     from touchline.streaming import live, runner
-    history = runner.save_history(spark, args.root)
-    handles = runner.run_live_pipeline(spark, args.landing, history, queries.newest_model(spark, args.root),
+    runner.save_history(spark, args.root)
+    handles = runner.run_live_pipeline(spark, args.landing, queries.newest_model(spark, args.root),
                                        args.target, available_now=args.once)
     for q in handles.values():
         live.run_to_end(q)

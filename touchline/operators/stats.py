@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from touchline.operators.prefix import global_running_sums
 from touchline.operators.ranking import top_k
 
 
@@ -52,6 +53,28 @@ def histogram(df: DataFrame, value: str, bins: int | Column, by: Sequence[str] =
         F.coalesce(F.col("count"), F.lit(0)).cast("bigint").alias("count"))
 
 
+def exact_quantiles(df: DataFrame, value: str, shares: Sequence[float], by: Sequence[str] = ()) -> DataFrame:
+    """Exact quantiles of ``value`` per group, as ``q0``, ``q1``, ... in the order of
+    ``shares``, with linear interpolation.  NULL values are ignored.
+
+    The distinct values are counted and ranked by running sums over ranges of
+    them, so a group with any number of values is spread over many tasks.
+    """
+    by = list(by)
+    counts = df.where(F.col(value).isNotNull()).groupBy(*by, value).agg(F.count(F.lit(1)).alias("_c"))
+    ranked = global_running_sums(counts, [F.col(c) for c in [*by, value]], ["_c"])
+    groups = ranked.groupBy(*by).agg(F.sum("_c").alias("_n"), F.max("cum__c").alias("_end"))
+    ranked = _attach(ranked, groups, by, ["_n", "_end"])
+    reached = F.col("cum__c") - F.col("_end") + F.col("_n")
+    place = [F.lit(float(s)) * (F.col("_n") - 1) for s in shares]
+    found = ranked.groupBy(*by).agg(F.max("_n").alias("_n"), *[
+        F.min(F.when(reached > side(p), F.col(value))).cast("double").alias(f"_{name}{i}")
+        for i, p in enumerate(place) for name, side in (("low", F.floor), ("high", F.ceil))])
+    between = lambda i, p: F.when(F.col(f"_low{i}") == F.col(f"_high{i}"), F.col(f"_low{i}")).otherwise(
+        (F.ceil(p) - p) * F.col(f"_low{i}") + (p - F.floor(p)) * F.col(f"_high{i}"))
+    return found.select(*by, *[between(i, p).alias(f"q{i}") for i, p in enumerate(place)])
+
+
 def distribution_summary(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
     """The numbers behind a box plot, per group.
 
@@ -64,11 +87,10 @@ def distribution_summary(df: DataFrame, value: str, by: Sequence[str] = ()) -> D
     vals = df.where(F.col(value).isNotNull())
     stats = vals.groupBy(*by).agg(
         F.count(F.lit(1)).alias("n"), F.avg(value).alias("mean"),
-        F.min(value).alias("min"), F.max(value).alias("max"),
-        F.percentile(F.col(value), [0.25, 0.5, 0.75]).alias("_q"))
-    stats = stats.select(*by, "n", "mean", "min", "max",
-                         F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"),
-                         F.col("_q")[2].alias("q3"))
+        F.min(value).alias("min"), F.max(value).alias("max"))
+    quartiles = exact_quantiles(vals, value, [0.25, 0.5, 0.75], by).select(
+        *by, F.col("q0").alias("q1"), F.col("q1").alias("median"), F.col("q2").alias("q3"))
+    stats = _attach(stats, quartiles, by, ["q1", "median", "q3"])
     stats = (stats.withColumn("_lf", F.col("q1") - 1.5 * (F.col("q3") - F.col("q1")))
              .withColumn("_hf", F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))))
     joined = _attach(vals, stats, by, ["_lf", "_hf"])

@@ -55,11 +55,16 @@ def save_table(df: DataFrame, name: str, root: str | None = None,
 
     The rows are written to a fresh version folder first; only then does the
     table name move to it, so readers of the previous version are unaffected.
+    While its columns stay the same, the name is never missing in between, so
+    running streams can look it up at any time.
     """
     spark = df.sparkSession
     base = (root or warehouse_root(spark)).rstrip("/")
     path = f"{base}/{name}/v={_version()}"
     write_parquet(df, path, partition_by=partition_by)
+    if not partition_by and spark.catalog.tableExists(name) and _plain_columns(spark, name) == df.dtypes:
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+        return spark.table(name)
     spark.sql(f"DROP TABLE IF EXISTS {name}")
     spark.catalog.createTable(name, path=path, source="parquet")
     if partition_by:
@@ -67,8 +72,16 @@ def save_table(df: DataFrame, name: str, root: str | None = None,
     return spark.table(name)
 
 
+def _plain_columns(spark: SparkSession, name: str) -> list[tuple[str, str]] | None:
+    """(name, type) of a table's columns, or None if it is partitioned."""
+    if any(c.isPartition for c in spark.catalog.listColumns(name)):
+        return None
+    return spark.table(name).dtypes
+
+
 def read_named_table(spark: SparkSession, name: str) -> DataFrame:
-    """Read a named table from the session catalog."""
+    """Read a named table as it was last saved, by this or another session."""
+    spark.catalog.refreshTable(name)
     return spark.table(name)
 
 
