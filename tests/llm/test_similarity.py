@@ -3,7 +3,7 @@ from __future__ import annotations
 import random
 import re
 
-from touchline.llm import components
+from touchline.llm import components, similarity
 from touchline.llm.components import connected_components
 from touchline.llm.similarity import near_duplicates
 from touchline.llm.text import stored
@@ -71,3 +71,12 @@ def test_rounds_grow_with_the_logarithm_of_a_chain(spark, monkeypatch):
 
 def test_no_documents(spark, make_docs):
     assert near_duplicates(make_docs(["a"]).where("doc_id < 0")).count() == 0
+
+
+def test_long_texts_with_a_common_passage_are_told_apart_by_sketches(spark, make_docs, babble, monkeypatch):
+    written = []
+    monkeypatch.setattr(similarity, "stored", lambda df, name: written.append(stored(df, name)) or written[-1])
+    passage = babble(400, 10**6)
+    docs = make_docs([f"{babble(3000, 10**6)} {passage}" for _ in range(8)])
+    assert near_duplicates(docs).where("doc_id != component_id").count() == 0
+    assert sum(t.count() for t in written if "hashes" in t.columns) == 0

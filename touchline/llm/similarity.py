@@ -5,7 +5,8 @@ compared in one size band.  There, similar sets differ in at most ``k`` elements
 so if the hash domain is cut into more than ``k`` partitions, the sets agree
 completely on the others.  Each partition's content is a signature: similar
 documents share several of them, others hardly any.  Documents that share
-signatures are then compared exactly.
+enough signatures are compared by small sketches of their sets, and the few that
+may still be similar exactly.
 """
 
 from __future__ import annotations
@@ -30,6 +31,9 @@ COMMON = 3
 SQUARE = 4096
 SKETCH_WORDS = 16
 
+# Size of the filter for document ids: 2 MB, whatever the number of documents.
+FILTER_BITS = 1 << 24
+
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, text: str = "text",
                     doc_id: str = "doc_id") -> DataFrame:
@@ -45,7 +49,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, text: st
 
     def describe(block: Block) -> list[pa.Array]:
         hashes, first = shingle_sets(block, words)
-        return [pa.array(np.diff(first)), pa.array(_set_ids(hashes, first))]
+        return [pa.array(np.diff(first)), pa.array(_set_ids(hashes, first)), _sketches(hashes, first),
+                _wide_sketches(hashes, first)]
 
     def sign(block: Block) -> list[pa.Array]:
         hashes, first = shingle_sets(block, words)
@@ -56,12 +61,13 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, text: st
 
     def expand(block: Block) -> list[pa.Array]:
         hashes, first = shingle_sets(block, words)
-        return [pa.array(_set_ids(hashes, first)), _longs(hashes, first), _sketches(hashes, first)]
+        return [pa.array(_set_ids(hashes, first)), _longs(hashes, first)]
 
     set_id, n_shingles = StructField("set_id", LongType()), StructField("n_shingles", LongType())
     named = docs.select(F.col(f"`{doc_id}`").alias("doc_id"), F.col(f"`{text}`").cast("string").alias("text"))
     # Documents with the same set are one node from here on.
-    nodes = stored(annotate(named, [n_shingles, set_id], describe, keep=["doc_id"]), "shingle-sets")
+    sketches = [StructField("sketch", BinaryType()), StructField("wide", BinaryType())]
+    nodes = stored(annotate(named, [n_shingles, set_id, *sketches], describe, keep=["doc_id"]), "shingle-sets")
     signed = annotate(named, [set_id, StructField("signature", ArrayType(LongType()))], sign, keep=[])
     shared = stored(signed.select(F.explode("signature").alias("signature"), "set_id").repartition("signature")
                     .sortWithinPartitions("signature", "set_id")
@@ -69,25 +75,33 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, text: st
     degree = stored(shared.groupBy("set_id").agg(F.count(F.lit(1)).alias("degree")).where(
         F.col("degree") >= COMMON), "candidates")
     first = nodes.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
-    wanted = stored(first.join(degree, "set_id").select("doc_id", "set_id"), "candidate-documents")
-    sets = annotate(named.join(wanted, "doc_id", "left_semi"), [set_id, StructField("hashes", ArrayType(LongType())),
-                    StructField("sketch", BinaryType())], expand, keep=[])
-    # Ordered by document first, so that a component is named after its smallest one.
-    node = wanted.select("set_id", F.struct("doc_id", "set_id").alias("node"))
-    sets = stored(sets.join(node, "set_id").dropDuplicates(["set_id"]), "candidate-sets")
+    wanted = first.join(degree, "set_id").where("doc_id IS NOT NULL").select("set_id", "doc_id")
+    sets = stored(nodes.select("set_id", F.col("n_shingles").alias("size"), "sketch", "wide").join(wanted, "set_id")
+                  .dropDuplicates(["set_id"]), "candidate-sets")
+
+    def similar(pairs: DataFrame) -> DataFrame:
+        likely = stored(_likely(pairs, sets, threshold), "likely-pairs")
+        # Ordered by document first, so that a component is named after its smallest one.
+        node = stored(likely.select(F.explode(F.array("a", "b")).alias("set_id")).distinct().join(sets, "set_id").select(
+            "set_id", "doc_id", F.struct("doc_id", "set_id").alias("node")), "likely-sets")
+        texts = _marked(named, node).where("__marked").select("text")
+        whole = annotate(texts, [set_id, StructField("hashes", ArrayType(LongType()))], expand, keep=[])
+        whole = stored(whole.join(node.drop("doc_id"), "set_id").dropDuplicates(["set_id"]), "whole-sets")
+        return stored(_similar(likely, whole, percent), "links")
 
     # First compare each set with the best connected one that it shares signatures with.
     runs = stored(shared.join(degree, "set_id"), "candidate-signatures")
     hub = runs.groupBy("signature").agg(F.max(F.struct("degree", "set_id")).alias("hub"))
     stars = runs.join(hub, "signature").where(F.col("set_id") != F.col("hub.set_id")).groupBy(
-        F.col("set_id").alias("a"), F.col("hub.set_id").alias("b")).agg(F.count(F.lit(1)).alias("n"))
+        F.col("set_id").alias("a"), F.col("hub.set_id").alias("b")).agg(F.count(F.lit(1)).alias("n")).where(
+        F.col("n") >= COMMON)
     best = stars.groupBy("a").agg(F.max(F.struct("n", "b")).alias("m")).select("a", "m.b")
-    links = stored(_similar(best, sets, percent), "links")
+    links = similar(best)
     # Then compare all sets that share a signature and are not connected yet.
     found = connected_components(links).select("id.set_id", F.col("component.set_id").alias("component"))
     rest = runs.join(found, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
-    rest = stored(_unconnected_pairs(rest, sets, threshold), "candidate-pairs").distinct()
-    links = links.unionAll(_similar(rest, sets, percent))
+    rest = _unconnected_pairs(rest, sets, threshold).groupBy("a", "b").agg(F.sum("n").alias("n"))
+    links = links.unionAll(similar(rest.where(F.col("n") >= COMMON).select("a", "b")))
 
     found = connected_components(links).select("id.set_id", F.col("component.doc_id").alias("component_id"))
     names = first.join(found, "set_id", "left").select("set_id", F.coalesce("component_id", "doc_id").alias("component_id"))
@@ -111,6 +125,36 @@ def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) ->
     return out.join(repeated, "doc_id", "left_anti").select(*docs.columns).unionAll(again)
 
 
+def _marked(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``docs`` with ``__marked``: false where ``doc_id`` is surely not in ``wanted``.
+
+    Whole texts are much larger than ids.  This tells by a filter of fixed size which
+    of them a join has to move."""
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS))
+    bit = (place % 64).cast("int")
+    words = wanted.select(F.floor(place / 64).alias("__word"), bit.alias("bit")).groupBy("__word").agg(
+        F.bit_or(F.expr("shiftleft(1L, bit)")).alias("__bits"))
+    return docs.withColumn("__word", F.floor(place / 64)).join(F.broadcast(words), "__word", "left").withColumn(
+        "__marked", F.coalesce(F.getbit("__bits", bit) == 1, F.lit(False)))
+
+
+def _likely(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """The pairs (a, b) that may be similar by the sketches of their sets."""
+    columns = ["size", "sketch", "wide"]
+    side = lambda c: sets.select(F.col("set_id").alias(c), *[F.col(x).alias(f"{x}_{c}") for x in columns])
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            size_a, size_b = (batch.column(f"size_{c}").to_numpy() for c in "ab")
+            most = (size_a + size_b) * (1 - threshold) / (1 + threshold) + 1e-6
+            near = [_differences(sa.as_py(), sb.as_py()) <= m and (
+                        not wa.as_py() or not wb.as_py() or _differences(wa.as_py(), wb.as_py()) <= m)
+                    for sa, sb, wa, wb, m in zip(*[batch.column(f"{x}_{c}") for x in columns[1:] for c in "ab"], most)]
+            yield batch.select(["a", "b"]).filter(pa.array(near, pa.bool_()))
+
+    return pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(compare, "a long, b long")
+
+
 def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The nodes (a, b) of the pairs whose sets really are similar enough."""
     side = lambda c: sets.select(F.col("set_id").alias(c), F.col("node").alias(f"node_{c}"),
@@ -123,14 +167,14 @@ def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _unconnected_pairs(runs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
-    """Pairs from different components that share a signature and may be similar
-    by the sketches of their sets.  The rows of a frequent signature are cut into
+    """Pairs from different components that share signatures (``n`` of them, in one or
+    more rows) and may be similar by the sketches of their sets.  The rows of a frequent signature are cut into
     chunks, and each pair of chunks is compared on its own."""
     open_runs = runs.groupBy("signature").agg(
         F.count(F.lit(1)).alias("size"), F.min("component").alias("low"), F.max("component").alias("high")).where(
         "low < high").select("signature", F.ceil(F.col("size") / SQUARE).cast("int").alias("chunks"))
     rows = runs.join(open_runs, "signature").join(
-        sets.select("set_id", F.size("hashes").alias("size"), "sketch"), "set_id")
+        sets.select("set_id", "size", "sketch"), "set_id")
     chunk = F.pmod(F.xxhash64("set_id"), F.col("chunks")).cast("int")
     rows = rows.withColumn("chunk", chunk).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
     rows = rows.select("signature", F.least("chunk", "other").alias("i"), F.greatest("chunk", "other").alias("j"),
@@ -151,7 +195,7 @@ def _unconnected_pairs(runs: DataFrame, sets: DataFrame, threshold: float) -> Da
                 yield _pairs_within(key[:stop], table.slice(0, stop), threshold)
 
     return rows.repartition("signature", "i", "j").sortWithinPartitions("signature", "i", "j").mapInArrow(
-        compare, "a long, b long")
+        compare, "a long, b long, n long")
 
 
 def _pairs_within(key: np.ndarray, table: pa.Table, threshold: float) -> pa.RecordBatch:
@@ -174,8 +218,8 @@ def _pairs_within(key: np.ndarray, table: pa.Table, threshold: float) -> pa.Reco
         pair = np.sort(np.stack([ids[a[near]], ids[b[near]]], 1), 1)
         found.append(pair)
         row = stop
-    pairs = np.unique(np.concatenate(found), axis=0)
-    return pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["a", "b"])
+    pairs, n = np.unique(np.concatenate(found), axis=0, return_counts=True)
+    return pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1]), pa.array(n)], names=["a", "b", "n"])
 
 
 def _sketches(hashes: np.ndarray, first: np.ndarray) -> pa.Array:
@@ -187,6 +231,24 @@ def _sketches(hashes: np.ndarray, first: np.ndarray) -> pa.Array:
     return pa.array([row.tobytes() for row in np.packbits(odd.reshape(-1, bits), axis=1)], pa.binary())
 
 
+def _wide_sketches(hashes: np.ndarray, first: np.ndarray) -> pa.Array:
+    """The same parities in at least as many cells as a set has hashes, for sets that
+    fill the cells of the short sketch; empty for others."""
+    out = []
+    for begin, end in zip(first[:-1], first[1:]):
+        cells = 1 << int(end - begin - 1).bit_length() if end - begin > 64 * SKETCH_WORDS else 0
+        cell = (mix(hashes[begin:end] + np.uint64(99)) % np.uint64(cells)).astype(np.int64) if cells else []
+        out.append(np.packbits(np.bincount(cell, minlength=cells).astype(np.uint8) & 1).tobytes() if cells else b"")
+    return pa.array(out, pa.binary())
+
+
+def _differences(a: bytes, b: bytes) -> int:
+    """In how many cells two sketches differ; the longer one is folded to the other's cells."""
+    x, y = sorted((np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)), key=len)
+    y = np.bitwise_xor.reduce(y.reshape(-1, len(x)), axis=0)
+    return int(np.bitwise_count(x ^ y).sum())
+
+
 def shingle_sets(block: Block, n: int) -> tuple[np.ndarray, np.ndarray]:
     """(hashes, first index of each document): the sorted distinct ``n``-word
     shingles of every document; a document of fewer words has one shingle."""
