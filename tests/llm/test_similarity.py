@@ -80,3 +80,9 @@ def test_long_texts_with_a_common_passage_are_told_apart_by_sketches(spark, make
     docs = make_docs([f"{babble(3000, 10**6)} {passage}" for _ in range(8)])
     assert near_duplicates(docs).where("doc_id != component_id").count() == 0
     assert sum(t.count() for t in written if "hashes" in t.columns) == 0
+
+
+def test_few_other_documents_are_marked(spark, make_docs):
+    docs = make_docs(["a"] * 2000)
+    marked = similarity._marked(docs, docs.where("doc_id % 100 = 7")).where("__marked")
+    assert marked.where("doc_id % 100 = 7").count() == 20 and marked.count() < 25

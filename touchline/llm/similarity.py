@@ -118,7 +118,9 @@ def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) ->
     key = [F.col("doc_id"), F.xxhash64("text").alias("__text")]
     repeated = stored(docs.where("doc_id IS NOT NULL").groupBy(*key).count().where("count > 1")
                       .select("doc_id").distinct(), "repeated-rows")
-    out = docs.join(later, "doc_id", "left_anti").select(*docs.columns)
+    marked = _marked(docs, later)
+    out = marked.where("NOT __marked").select(*docs.columns).unionAll(
+        marked.where("__marked").join(later, "doc_id", "left_anti").select(*docs.columns))
     if repeated.isEmpty():
         return out
     again = out.join(repeated, "doc_id", "left_semi").select(*docs.columns).dropDuplicates(["doc_id", "text"])
