@@ -43,3 +43,18 @@ def test_upsert_counts_and_idempotence(spark, scratch):
     assert (r3.inserted, r3.updated) == (0, 3)
     after = sorted(map(tuple, incremental.read_events(spark, target).select(*cols).collect()))
     assert len(after) == 5 and after == before
+
+
+def test_a_bucket_gets_few_files_however_many_tasks_hold_its_rows(spark, scratch):
+    events = spark.range(400).selectExpr("id % 40 AS match_id", "cast(id AS string) AS event_id", "0 AS minute")
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")
+    try:
+        for inserted, updated in ((400, 0), (0, 400)):
+            report = incremental.upsert_events(spark, f"{scratch}/events", events, buckets=2)
+            assert (report.inserted, report.updated) == (inserted, updated)
+    finally:
+        spark.conf.set(setting, before)
+    stored = incremental.read_events(spark, f"{scratch}/events")
+    assert stored.count() == 400 and len(stored.inputFiles()) == 2

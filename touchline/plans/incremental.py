@@ -22,6 +22,7 @@ from touchline.plans.base import clean_events
 from touchline.plans.players import career_from_match_totals, player_match_totals
 from touchline.session import checkpoint_root
 from touchline.sources.raw import read_if_exists
+from touchline.sources.sinks import stored
 
 log = logging.getLogger("touchline")
 
@@ -45,7 +46,8 @@ def _touched(df: DataFrame) -> list[int]:
 
 
 def _replace_buckets(df: DataFrame, path: str) -> None:
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    """Each bucket gets few files, whatever the number of tasks that hold its rows."""
+    (df.hint("rebalance", "bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("bucket").parquet(path))
 
 
@@ -62,17 +64,18 @@ def upsert_events(spark: SparkSession, target: str, updates: DataFrame,
     event_id)``: the update's row wins where both have a key; a key repeated
     within the updates keeps one of its rows.  Rows without ``match_id`` are
     rejected.  Running the same merge twice leaves the same table."""
-    checkpoint_root(spark)
     rejected = updates.where(F.col("match_id").isNull()).count()
-    valid = (updates.where(F.col("match_id").isNotNull()).dropDuplicates(EVENT_KEY)
-             .withColumn("bucket", match_bucket(buckets)))
+    # Stored, as the merge and its report read the updates several times.
+    valid = stored(updates.where(F.col("match_id").isNotNull()).dropDuplicates(EVENT_KEY)
+                   .withColumn("bucket", match_bucket(buckets)), "event_updates")
     schema = valid.schema
     touched = _touched(valid)
     existing = _read_or_empty(spark, target, schema).where(F.col("bucket").isin(touched))
     existing = existing.select(*schema.fieldNames())
-    merged = existing.join(valid.select(*EVENT_KEY), EVENT_KEY, "left_anti").unionByName(valid).checkpoint()
-    hits = valid.join(existing.select(*EVENT_KEY), EVENT_KEY, "left_semi").count()
+    merged = stored(existing.join(valid.select(*EVENT_KEY), EVENT_KEY, "left_anti").unionByName(valid), "merged_events")
     total = valid.count()
+    # Every stored event that is not in the merged rows beside the updates was replaced by one.
+    hits = existing.count() + total - merged.count()
     if touched:
         _replace_buckets(merged, target)
     report = MergeReport(inserted=total - hits, updated=hits, rejected=rejected)
